@@ -173,6 +173,21 @@ def predict_ratings(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam:
     return job.ws.table("validation_predictions", (job.tag, mu, lam), lambda: pred).df
 
 
+def regularized_effects(spark: SparkSession, folder: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """Shrunk movie and user effects fitted on the train set for penalty ``lam``; written."""
+    if lam < 0:
+        raise ValueError("lam must be >= 0")
+    job = RatingsJob.for_folder(spark, folder)
+    model = job.model("regularized", [fx.MOVIE, fx.USER], [job.mean_train], [lam])
+    parts = [
+        t.df.select(F.lit(t.effect.name).alias("effect"), F.col(t.effect.key).cast("bigint").alias("id"),
+                    F.col("n").cast("bigint").alias("n"), F.col("v0").alias("value"))
+        for t in model.tables
+    ]
+    out = parts[0].unionByName(parts[1])
+    return job.ws.table("regularized_effects", (job.tag, lam), lambda: out).df
+
+
 LEADERBOARD_METHODS = [
     "Just the average",
     "Movie effect Model",
@@ -326,3 +341,37 @@ FINAL_MODEL_EFFECTS_SQL = _final_sql(
     "UNION ALL SELECT 'genre', NULL, k, n, v FROM e4"
 )
 PREDICT_RATINGS_SQL = _final_sql('SELECT userId, movieId, "timestamp", rating, pred FROM sc')
+
+REGULARIZED_EFFECTS_SQL = _single_sql([("movie", "sum", True), ("user", "sum", True)], DEFAULT_LAMBDA).rsplit(
+    "\nSELECT rmse", 1
+)[0] + (
+    "\nSELECT 'movie' AS effect, CAST(k AS BIGINT) AS id, n, v AS value FROM e1 "
+    "UNION ALL SELECT 'user', CAST(k AS BIGINT), n, v FROM e2"
+)
+
+
+def _leaderboard_sql() -> str:
+    sources = [
+        MODEL_MEAN_SQL,
+        MODEL_MOVIE_SQL,
+        MODEL_MOVIE_USER_SQL,
+        SWEEP_LAMBDA_SQL,
+        MODEL_AGE_SQL,
+        MODEL_GENRE_SQL,
+        SWEEP_INTERCEPT_GENRE_SQL,
+        FINAL_VALIDATION_SQL,
+    ]
+    rows = []
+    for i, (method, sql) in enumerate(zip(LEADERBOARD_METHODS, sources), start=1):
+        where = " WHERE best" if "best" in sql.rsplit("SELECT", 1)[-1] else ""
+        rows.append(f"SELECT {i} AS position, '{method}' AS method, (SELECT rmse FROM ({sql}) q{where}) AS rmse")
+    return (
+        "SELECT CAST(position AS INTEGER) AS position, method, rmse, "
+        "CASE WHEN rmse IS NOT NULL THEN printf('%.5f', round(rmse, 5)) END AS RMSE FROM ("
+        + " UNION ALL ".join(rows)
+        + ")"
+    )
+
+
+# The leaderboard of all models.
+LEADERBOARD_SQL = _leaderboard_sql()

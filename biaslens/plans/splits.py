@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biaslens.operators.split import stratum_of
-from biaslens.plans.job import RATED_COLUMNS, RatingsJob
+from biaslens.plans.job import RATED_COLUMNS, SPLITS_SQL, RatingsJob
 
 SPLIT_SUMMARY_SCHEMA = (
     "n_input BIGINT, n_drawn_outer BIGINT, n_returned BIGINT, n_development BIGINT, n_validation BIGINT, "
@@ -75,3 +75,26 @@ def stratum_cut_points(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
         .select(F.col("stratum").cast("int").alias("stratum"), "n", lower.alias("lower"), "min_rating", "max_rating")
     )
+
+
+# -- the same reports in SQL, for checking against an independent engine ---------
+
+SPLIT_SUMMARY_SQL = SPLITS_SQL + """
+SELECT (SELECT count(*) FROM outer_split) AS n_input,
+       (SELECT count(*) FROM outer_split WHERE "set" = 'validation' OR returned) AS n_drawn_outer,
+       (SELECT count(*) FROM outer_split WHERE returned) AS n_returned,
+       (SELECT count(*) FROM development) AS n_development,
+       (SELECT count(*) FROM validation) AS n_validation,
+       (SELECT count(*) FROM inner_split WHERE "set" <> 'train') AS n_drawn_inner,
+       (SELECT count(*) FROM inner_split WHERE "set" = 'dropped') AS n_dropped,
+       (SELECT count(*) FROM train) AS n_train,
+       (SELECT count(*) FROM test) AS n_test,
+       (SELECT count(DISTINCT userId) FROM train) AS n_users,
+       (SELECT count(DISTINCT movieId) FROM train) AS n_movies,
+       (SELECT avg(rating) FROM train) AS mean_train"""
+
+STRATUM_CUT_POINTS_SQL = SPLITS_SQL + """
+SELECT CAST(stratum AS INTEGER) AS stratum, count(*) AS n,
+       (SELECT max(c) FROM outer_d_cuts WHERE c < min(o.rating)) AS lower,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM outer_d o GROUP BY stratum"""
