@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import duckdb
 import pandas as pd
@@ -40,9 +41,18 @@ def rows_of(df: pd.DataFrame, digits: int) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _dedup_names(got: list[str], want: list[str]) -> list[str]:
+    """Undo DuckDB's renaming of names that differ from an earlier one only in case (``RMSE`` -> ``RMSE_1``)."""
+    out = []
+    for g, w in zip(got, want):
+        out.append(g if w != g and re.fullmatch(re.escape(g) + r"_[0-9]+", w) else w)
+    return out + want[len(got):]
+
+
 def assert_same(spark_df, sql: str, folder: str, digits: int = 6):
     got = spark_df.toPandas()
     want = duck(sql, folder)
+    want.columns = _dedup_names(list(got.columns), list(want.columns))
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got, digits), rows_of(want, digits)
     assert len(g) == len(w), (len(g), len(w))
