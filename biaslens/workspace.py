@@ -17,7 +17,6 @@ import hashlib
 import tempfile
 import threading
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,13 +37,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
-@dataclass(frozen=True)
 class Written:
-    """A table written by the workspace: its DataFrame, row count and location."""
+    """A table written by the workspace: its DataFrame, location and (counted on first use) row count."""
 
-    df: DataFrame
-    rows: int
-    path: str
+    def __init__(self, df: DataFrame, path: str):
+        self.df = df
+        self.path = path
+        self._rows: int | None = None
+        self._lock = threading.Lock()
+
+    @property
+    def rows(self) -> int:
+        """Exact row count, read from the written files once and then remembered."""
+        with self._lock:
+            if self._rows is None:
+                self._rows = self.df.count()
+            return self._rows
 
 
 class Workspace:
@@ -79,8 +87,7 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        back = self.spark.read.parquet(path)
-        return Written(back, back.count(), path)
+        return Written(self.spark.read.parquet(path), path)
 
     def table(self, name: str, key: tuple, build, partition_by: list[str] | None = None) -> Written:
         """Return the table ``name`` for ``key``, building and writing it once per run."""
