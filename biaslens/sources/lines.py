@@ -28,36 +28,17 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr.cast("string")
 
 
-def parse_rating_fields(line) -> dict[str, Column]:
-    """Typed fields and a validity reason for a raw rating line."""
-    text = clean_line(line)
-    parts = F.split(text, "::", -1)
-    n = F.size(parts)
-    u, m, r, t = (F.get(parts, i) for i in range(4))
-    user = positive_long(u)
-    movie = positive_long(m)
-    stars = F.when(r.rlike(r"^[0-9]*\.?[0-9]*$") & r.rlike("[0-9]"), r.try_cast("double"))
-    ts = F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
-    ts_ok = ts.isNotNull() & (ts < F.lit(MAX_EPOCH_SECONDS))
-    reason = _reason(
-        (text != F.lit(""), "empty"),
-        (n == 4, "field_count"),
-        (user.isNotNull(), "bad_user"),
-        (movie.isNotNull(), "bad_movie"),
-        (stars.isNotNull(), "bad_rating"),
-        (is_valid_stars(stars), "rating_out_of_range"),
-        (ts.isNotNull(), "bad_timestamp"),
-        (ts_ok, "timestamp_not_seconds"),
-    )
-    ok = reason.isNull()
-    return {
-        "userId": F.when(ok, user),
-        "movieId": F.when(ok, movie),
-        "rating": F.when(ok, stars),
-        "timestamp": F.when(ok, ts),
-        "valid": ok,
-        "reason": reason,
-    }
+# Parsing runs as a few narrow projection steps (clean text, split fields, typed
+# values, reason) rather than one expression: each step's columns are computed
+# once per row and every step stays small enough for whole-stage code generation.
+
+
+def _parsed(lines: DataFrame, keep: list[str], steps: list[dict[str, Column]], out: list[Column]) -> DataFrame:
+    cols = [F.col("line_id")] + [F.col(c) for c in keep]
+    df = lines.select(*cols, F.col("line"))
+    for step in steps:
+        df = df.withColumns(step)
+    return df.select(*cols, *out)
 
 
 def parse_rating_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -65,59 +46,78 @@ def parse_rating_lines(lines: DataFrame, keep: list[str] | None = None) -> DataF
 
     ``keep`` names extra input columns (such as ``source`` and ``line_no``) to carry along.
     """
-    f = parse_rating_fields(F.col("line"))
-    cols = [F.col("line_id")] + [F.col(c) for c in (keep or [])]
-    return lines.select(
-        *cols,
-        f["userId"].alias("userId"),
-        f["movieId"].alias("movieId"),
-        f["rating"].alias("rating"),
-        f["timestamp"].alias("timestamp"),
-        f["valid"].alias("valid"),
-        f["reason"].alias("reason"),
-    )
+    c = F.col
+    steps = [
+        {"_t": clean_line(c("line"))},
+        {"_p": F.split(c("_t"), "::", -1)},
+        {"_n": F.size(c("_p")), **{f"_f{i}": F.get(c("_p"), i) for i in range(4)}},
+        {
+            "_u": positive_long(c("_f0")),
+            "_m": positive_long(c("_f1")),
+            "_r": F.when(c("_f2").rlike(r"^[0-9]*\.?[0-9]*$") & c("_f2").rlike("[0-9]"), c("_f2").try_cast("double")),
+            "_ts": F.when(c("_f3").rlike("^[0-9]+$"), c("_f3").try_cast("bigint")),
+        },
+        {
+            "reason": _reason(
+                (c("_t") != F.lit(""), "empty"),
+                (c("_n") == 4, "field_count"),
+                (c("_u").isNotNull(), "bad_user"),
+                (c("_m").isNotNull(), "bad_movie"),
+                (c("_r").isNotNull(), "bad_rating"),
+                (is_valid_stars(c("_r")), "rating_out_of_range"),
+                (c("_ts").isNotNull(), "bad_timestamp"),
+                (c("_ts").isNotNull() & (c("_ts") < F.lit(MAX_EPOCH_SECONDS)), "timestamp_not_seconds"),
+            )
+        },
+        {"valid": c("reason").isNull()},
+    ]
+    ok = c("valid")
+    out = [
+        F.when(ok, c("_u")).alias("userId"),
+        F.when(ok, c("_m")).alias("movieId"),
+        F.when(ok, c("_r")).alias("rating"),
+        F.when(ok, c("_ts")).alias("timestamp"),
+        ok.alias("valid"),
+        c("reason"),
+    ]
+    return _parsed(lines, keep or [], steps, out)
 
 
-def parse_movie_fields(line) -> dict[str, Column]:
-    """Typed fields and a validity reason for a raw movie line.
+def parse_movie_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per input line: ``line_id``, ``movieId``, ``title``, ``genres``, ``valid``, ``reason``.
 
     The line splits into at most three fields, so a title holding ``::`` leaves
     the rest in ``genres``; each field is then trimmed of outer blanks.
     """
-    text = clean_line(line)
-    parts = F.split(text, "::", 3)
-    n = F.size(parts)
-    movie_text = strip_outer_blanks(F.get(parts, 0))
-    title = strip_outer_blanks(F.get(parts, 1))
-    genres = strip_outer_blanks(F.get(parts, 2))
-    movie = positive_long(movie_text)
-    reason = _reason(
-        (text != F.lit(""), "empty"),
-        (n >= 3, "field_count"),
-        (movie.isNotNull(), "bad_movie"),
-    )
-    ok = reason.isNull()
-    return {
-        "movieId": F.when(ok, movie),
-        "title": F.when(ok, title),
-        "genres": F.when(ok, genres),
-        "valid": ok,
-        "reason": reason,
-    }
-
-
-def parse_movie_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per input line: ``line_id``, ``movieId``, ``title``, ``genres``, ``valid``, ``reason``."""
-    f = parse_movie_fields(F.col("line"))
-    cols = [F.col("line_id")] + [F.col(c) for c in (keep or [])]
-    return lines.select(
-        *cols,
-        f["movieId"].alias("movieId"),
-        f["title"].alias("title"),
-        f["genres"].alias("genres"),
-        f["valid"].alias("valid"),
-        f["reason"].alias("reason"),
-    )
+    c = F.col
+    steps = [
+        {"_t": clean_line(c("line"))},
+        {"_p": F.split(c("_t"), "::", 3)},
+        {
+            "_n": F.size(c("_p")),
+            "_mt": strip_outer_blanks(F.get(c("_p"), 0)),
+            "_title": strip_outer_blanks(F.get(c("_p"), 1)),
+            "_genres": strip_outer_blanks(F.get(c("_p"), 2)),
+        },
+        {"_m": positive_long(c("_mt"))},
+        {
+            "reason": _reason(
+                (c("_t") != F.lit(""), "empty"),
+                (c("_n") >= 3, "field_count"),
+                (c("_m").isNotNull(), "bad_movie"),
+            )
+        },
+        {"valid": c("reason").isNull()},
+    ]
+    ok = c("valid")
+    out = [
+        F.when(ok, c("_m")).alias("movieId"),
+        F.when(ok, c("_title")).alias("title"),
+        F.when(ok, c("_genres")).alias("genres"),
+        ok.alias("valid"),
+        c("reason"),
+    ]
+    return _parsed(lines, keep or [], steps, out)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
