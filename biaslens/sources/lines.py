@@ -121,8 +121,12 @@ def parse_movie_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFr
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as one row per line (``value``), in parallel across file splits."""
-    return spark.read.text(path)
+    """Read text files as one row per line (``value``), in parallel across file splits.
+
+    Only ``\n`` ends a line, so a stray carriage return stays inside its line
+    (where the parsers strip a trailing one) instead of splitting it.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 RATINGS_DAT_SCHEMA = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
@@ -134,25 +138,36 @@ def read_ratings_dat(spark: SparkSession, path: str) -> DataFrame:
     Malformed lines give nulls rather than errors; use :func:`parse_rating_lines`
     to flag them instead.
     """
-    text = spark.read.text(path)
-    parts = F.split(clean_line(F.col("value")), "::", -1)
-    return text.select(
-        F.get(parts, 0).try_cast("bigint").alias("userId"),
-        F.get(parts, 1).try_cast("bigint").alias("movieId"),
-        F.get(parts, 2).try_cast("double").alias("rating"),
-        F.get(parts, 3).try_cast("bigint").alias("timestamp"),
+    parts = (
+        read_text_lines(spark, path)
+        .select(clean_line(F.col("value")).alias("t"))
+        .select(F.split(F.col("t"), "::", -1).alias("p"))
+    )
+    return parts.select(
+        F.get(F.col("p"), 0).try_cast("bigint").alias("userId"),
+        F.get(F.col("p"), 1).try_cast("bigint").alias("movieId"),
+        F.get(F.col("p"), 2).try_cast("double").alias("rating"),
+        F.get(F.col("p"), 3).try_cast("bigint").alias("timestamp"),
     )
 
 
 def read_movies_dat(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless ``movieId::title::genres`` files; no quote handling, remainder kept in genres."""
-    text = spark.read.text(path)
-    line = F.regexp_replace(F.col("value"), "\r+$", "")
-    parts = F.split(line, "::", 3)
-    return text.select(
-        F.get(parts, 0).try_cast("bigint").alias("movieId"),
-        F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
-        F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),
+    """Read headerless ``movieId::title::genres`` files into a typed table.
+
+    There is no quote handling: a line splits into at most three fields, the
+    third keeping any remainder, and missing fields are empty strings.  A
+    leading byte-order mark and trailing carriage returns are removed.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.col("value"), "^\ufeff", ""), "\r+$", "")
+    parts = (
+        read_text_lines(spark, path)
+        .select(text.alias("t"))
+        .select(F.split(F.col("t"), "::", 3).alias("p"))
+    )
+    return parts.select(
+        F.get(F.col("p"), 0).try_cast("bigint").alias("movieId"),
+        F.coalesce(F.get(F.col("p"), 1), F.lit("")).alias("title"),
+        F.coalesce(F.get(F.col("p"), 2), F.lit("")).alias("genres"),
     )
 
 
