@@ -25,8 +25,9 @@ DENSITY_POINTS = 512
 MIN_USERS = 100
 # Minimum train ratings per user for the histogram of active users.
 MIN_USER_RATINGS = 100
-# Distinct values the density evaluates in one expression; valid star ratings have 10.
-MAX_DENSITY_VALUES = 100_000
+# Bandwidths beyond which a Gaussian kernel term is exactly 0.0 in double precision
+# (exp(-39 ** 2 / 2) underflows), so a value only touches grid points this close.
+KERNEL_REACH = 39.0
 
 
 def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
@@ -89,8 +90,11 @@ def movie_effect_histogram(spark: SparkSession, folder: str, bins: int = 10) ->
 def kernel_density(values: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density of ``column`` at ``points`` even points from min to max.
 
-    Values are counted per distinct value first, so the work per point is the
-    number of distinct values, not rows.
+    Values are counted per distinct value first, so the work grows with the
+    number of distinct values, not rows.  Each distinct value is expanded only
+    to the grid points within ``KERNEL_REACH`` bandwidths, where its kernel term
+    is not exactly zero, and the terms are summed per grid point.  The result is
+    exact and no value list passes through the driver.
     """
     spark = values.sparkSession
     x = F.col(column)
@@ -99,26 +103,29 @@ def kernel_density(values: DataFrame, column: str, points: int = DENSITY_POINTS)
     n, sd, lo, hi = stats["n"], stats["sd"], stats["lo"], stats["hi"]
     if n == 0 or lo == hi:
         return spark.createDataFrame([], DENSITY_SCHEMA)
-    counts = v.groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    counts = v.groupBy(x.cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
     q = counts.agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.75)), F.col("c")).alias("q")).first()["q"]
     iqr = q[1] - q[0]
     spread = sd if iqr == 0 else min(sd, iqr / 1.34)
     h = 0.9 * spread * n ** (-0.2)
-    pairs = counts.orderBy("v").limit(MAX_DENSITY_VALUES + 1).collect()
-    if len(pairs) > MAX_DENSITY_VALUES:
-        raise ValueError("too many distinct values for an exact kernel density")
-    vals = F.array(*[F.lit(float(r["v"])) for r in pairs])
-    cnts = F.array(*[F.lit(float(r["c"])) for r in pairs])
     step = (hi - lo) / (points - 1)
-    grid = spark.range(points).select(F.col("id").cast("int").alias("idx"))
+    reach = KERNEL_REACH * h
+    first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(lo) - F.lit(reach)) / F.lit(step)).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("v") - F.lit(lo) + F.lit(reach)) / F.lit(step)).cast("int"))
     at = F.lit(float(lo)) + F.col("idx") * F.lit(step)
+    terms = (
+        counts.select("v", "c", first.alias("a"), last.alias("b"))
+        .where(F.col("a") <= F.col("b"))
+        .select("v", "c", F.explode(F.sequence("a", "b")).alias("idx"))
+        .select("idx", (F.col("c") * F.exp(-F.pow((at - F.col("v")) / F.lit(h), 2) / 2)).alias("t"))
+    )
     norm = n * h * math.sqrt(2 * math.pi)
-    total = F.aggregate(
-        F.arrays_zip(vals.alias("v"), cnts.alias("c")),
-        F.lit(0.0),
-        lambda acc, e: acc + e["c"] * F.exp(-F.pow((F.col("x") - e["v"]) / F.lit(h), 2) / 2),
+    sums = terms.groupBy("idx").agg((F.sum("t") / F.lit(norm)).alias("density"))
+    grid = spark.range(points).select(F.col("id").cast("int").alias("idx"))
+    # ``sums`` has at most ``points`` rows.
+    return grid.join(F.broadcast(sums), "idx", "left").select(
+        "idx", at.alias("x"), F.coalesce("density", F.lit(0.0)).alias("density")
     )
-    return grid.select("idx", at.alias("x")).select("idx", "x", (total / F.lit(norm)).alias("density"))
 
 
 def rating_density(spark: SparkSession, folder: str) -> DataFrame:

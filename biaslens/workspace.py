@@ -7,8 +7,10 @@ recomputes from the last written table, and lets later steps in the same run
 reuse a table instead of recomputing it.
 
 The tables live under the folder the cluster names in ``spark.checkpoint.dir``
-(shared storage on a real cluster).  Only when the session has no checkpoint
-folder, as in a local test session, does the workspace create one of its own.
+(shared storage on a real cluster).  Only a local-mode session without a
+checkpoint folder, such as a test session, gets a folder of its own; on a
+cluster an unset ``spark.checkpoint.dir`` is an error, because a folder on one
+machine is not visible to the executors of another.
 """
 
 from __future__ import annotations
@@ -25,13 +27,15 @@ _WORKSPACES: dict[str, Workspace] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one only if unset."""
+    """The shared checkpoint folder of the session; a local-mode session without one gets its own."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="biaslens-checkpoint-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
