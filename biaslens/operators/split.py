@@ -12,7 +12,9 @@ row by comparing it with that row:
 
 1. Count rows per (rating value, hash prefix) with partial aggregation; this
    small table gives the quartiles, the stratum sizes and a histogram of each
-   stratum over ``16 ** prefix_hex`` hash buckets.
+   stratum over ``16 ** prefix_hex`` hash buckets.  By default the number of
+   buckets is about the square root of the row count, so the histogram and
+   the rows of one bucket are both about ``sqrt(n)`` rows.
 2. A running count over the histogram finds the bucket holding the cut.
 3. Only rows in that bucket (about ``n / 16 ** prefix_hex`` per stratum) are
    grouped by their full ordering key and ranked to find the key at the cut.
@@ -112,12 +114,22 @@ def _find_cut(counts: DataFrame, group: str, order: list[str], need: dict[int, i
     return out
 
 
+def bucket_digits(rows: int) -> int:
+    """Hex digits of the hash prefix that give about ``sqrt(rows)`` buckets (1 to 7)."""
+    return max(1, min(7, round(math.log(max(rows, 1)) / (2 * math.log(16)))))
+
+
 def plan_draw(df: DataFrame, p: float, seed: str, value_col: str = "rating", key_cols=KEY_COLS,
-              row_id: str = ROW_ID, prefix_hex: int = 5, counts_store=None, tie_cols=TIE_COLS) -> DrawPlan:
+              row_id: str = ROW_ID, prefix_hex: int | None = None, counts_store=None, tie_cols=TIE_COLS,
+              rows: int | None = None) -> DrawPlan:
     """Decide a stratified draw of fraction ``p``; see the module docstring for the method.
 
     ``counts_store`` may write the (value, bucket) count table so it is computed once.
+    ``rows`` (the row count of ``df``, counted when not given) sizes the hash buckets
+    unless ``prefix_hex`` fixes them; the draw is the same for any bucket size.
     """
+    if prefix_hex is None:
+        prefix_hex = bucket_digits(df.count() if rows is None else rows)
     h = hash_key(seed, key_cols)
     order_cols = list(dict.fromkeys(list(key_cols) + list(tie_cols)))
     bucket = F.conv(F.substring(h, 1, prefix_hex), 16, 10).cast("long")

@@ -97,7 +97,8 @@ class RatingsJob:
 
     @cached_property
     def outer_plan(self) -> sp.DrawPlan:
-        return sp.plan_draw(self.rated.df, OUTER_P, OUTER_SEED, counts_store=self._counts_store("outer_counts"))
+        return sp.plan_draw(self.rated.df, OUTER_P, OUTER_SEED, counts_store=self._counts_store("outer_counts"),
+                            rows=self.rated.rows)
 
     @cached_property
     def outer(self):
