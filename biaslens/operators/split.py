@@ -82,12 +82,11 @@ class DrawPlan:
     thresholds: dict[int, tuple | None]
 
 
-def _lex_le(cols: list[Column], vals: tuple) -> Column:
-    """Lexicographic ``cols <= vals``."""
-    expr = cols[-1] <= F.lit(vals[-1])
-    for c, v in zip(reversed(cols[:-1]), reversed(vals[:-1])):
-        expr = (c < F.lit(v)) | ((c == F.lit(v)) & expr)
-    return expr
+def _key_le(cols: list[Column], vals: tuple) -> Column:
+    """Lexicographic ``cols <= vals``, as one struct comparison so each column is computed once."""
+    row = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cols)])
+    bound = F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(vals)])
+    return row <= bound
 
 
 def _find_cut(counts: DataFrame, group: str, order: list[str], need: dict[int, int], count_col: str = "cnt") -> dict:
@@ -199,38 +198,49 @@ def drawn_flag(plan: DrawPlan, seed: str, value_col: str = "rating", key_cols=KE
         elif t == ("all",):
             this = F.lit(True)
         else:
-            this = _lex_le(cols, t)
+            this = _key_le(cols, t)
         expr = F.when(stratum == s, this).otherwise(expr)
     return expr
 
 
+def _warm_keys(d: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Movies and users that have an undrawn row, from one scan and one grouping-sets aggregate."""
+    keys = (
+        d.where(~F.col("_drawn"))
+        .groupingSets([["movieId"], ["userId"]], "movieId", "userId")
+        .agg(F.grouping_id().alias("_g"))
+    )
+    # grouping_id is 1 for the movieId set (userId aggregated away) and 2 for the userId set.
+    movies = keys.where(F.col("_g") == 1).select("movieId", F.lit(True).alias("_m_ok"))
+    users = keys.where(F.col("_g") == 2).select("userId", F.lit(True).alias("_u_ok"))
+    return movies, users
+
+
+def _label(df: DataFrame, drawn: Column, kept_label: str, held_label: str, cold_label: str,
+           with_returned: bool) -> DataFrame:
+    d = df.withColumn("_drawn", drawn)
+    movies, users = _warm_keys(d)
+    drawn_rows = d.where(F.col("_drawn")).join(movies, "movieId", "left").join(users, "userId", "left")
+    ok = F.coalesce(F.col("_m_ok") & F.col("_u_ok"), F.lit(False))
+    held_cols = [F.when(ok, F.lit(held_label)).otherwise(F.lit(cold_label)).alias("set")]
+    kept_cols = [F.lit(kept_label).alias("set")]
+    if with_returned:
+        held_cols.append((~ok).alias("returned"))
+        kept_cols.append(F.lit(False).alias("returned"))
+    held = drawn_rows.select(*df.columns, *held_cols)
+    kept = d.where(~F.col("_drawn")).select(*df.columns, *kept_cols)
+    return kept.unionByName(held)
+
+
 def label_return_cold(df: DataFrame, drawn: Column) -> DataFrame:
     """Validation holdout that returns cold rows.
 
     Drawn rows go to ``validation`` only if their movie and their user each occur
     among undrawn rows; other drawn rows return to ``development`` (``returned``).
     """
-    d = df.withColumn("_drawn", drawn)
-    movies = d.where(~F.col("_drawn")).groupBy("movieId").agg(F.lit(True).alias("_m_ok"))
-    users = d.where(~F.col("_drawn")).groupBy("userId").agg(F.lit(True).alias("_u_ok"))
-    drawn_rows = d.where(F.col("_drawn")).join(movies, "movieId", "left").join(users, "userId", "left")
-    ok = F.coalesce(F.col("_m_ok") & F.col("_u_ok"), F.lit(False))
-    held = drawn_rows.select(
-        *df.columns,
-        F.when(ok, F.lit("validation")).otherwise(F.lit("development")).alias("set"),
-        (~ok).alias("returned"),
-    )
-    kept = d.where(~F.col("_drawn")).select(*df.columns, F.lit("development").alias("set"), F.lit(False).alias("returned"))
-    return kept.unionByName(held)
+    return _label(df, drawn, "development", "validation", "development", with_returned=True)
 
 
 def label_drop_cold(df: DataFrame, drawn: Column) -> DataFrame:
     """Test holdout that drops cold rows: drawn rows whose movie or user is not in train are ``dropped``."""
-    d = df.withColumn("_drawn", drawn)
-    movies = d.where(~F.col("_drawn")).groupBy("movieId").agg(F.lit(True).alias("_m_ok"))
-    users = d.where(~F.col("_drawn")).groupBy("userId").agg(F.lit(True).alias("_u_ok"))
-    drawn_rows = d.where(F.col("_drawn")).join(movies, "movieId", "left").join(users, "userId", "left")
-    ok = F.coalesce(F.col("_m_ok") & F.col("_u_ok"), F.lit(False))
-    held = drawn_rows.select(*df.columns, F.when(ok, F.lit("test")).otherwise(F.lit("dropped")).alias("set"))
-    kept = d.where(~F.col("_drawn")).select(*df.columns, F.lit("train").alias("set"))
-    return kept.unionByName(held)
+    return _label(df, drawn, "train", "test", "dropped", with_returned=False)
