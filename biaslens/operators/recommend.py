@@ -12,6 +12,11 @@ unrated position is ``k + t`` where ``t`` counts the rated positions with
 ``q_j - j < k``.  So each user needs only the positions ``1 .. k + t`` minus the
 rated ones: exactly the answer rows plus at most one row per rated movie.  No
 user is paired with every movie, and the work grows with the ratings.
+
+The rank ``j`` of a rated position within its user comes from one global
+numbering of the (user, position) pairs, range-partitioned, minus the user's
+first number.  A user who rated most of the catalogue is therefore spread over
+many tasks; no window gathers one user's rows.
 """
 
 from __future__ import annotations
@@ -25,15 +30,15 @@ from biaslens.operators.joins import lookup
 POSITION_BITS = 33
 
 
-def global_rank(df: DataFrame, order: list, store) -> DataFrame:
-    """Add ``pos`` (1-based) in the total order ``order`` without a single-task window.
+def global_rank(df: DataFrame, order: list, store, name: str = "ranked_rows", column: str = "pos") -> DataFrame:
+    """Add ``column`` (1-based) in the total order ``order`` without a single-task window.
 
     The rows are range-partitioned and sorted, numbered within each partition,
     and written (``store``) so the numbering is fixed; partition offsets come
     from a small table of per-partition counts.
     """
     numbered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    numbered = store(numbered, "ranked_rows")
+    numbered = store(numbered, name)
     part = F.shiftright(F.col("_id"), POSITION_BITS)
     local = F.col("_id") - F.shiftleft(part, POSITION_BITS)
     counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_c"))
@@ -41,7 +46,7 @@ def global_rank(df: DataFrame, order: list, store) -> DataFrame:
     # One row per partition of the sorted table: a small table.
     offsets = counts.select("_part", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_off"))
     out = numbered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    return out.select(*df.columns, (F.col("_off") + local + 1).alias("pos"))
+    return out.select(*df.columns, (F.col("_off") + local + 1).alias(column))
 
 
 def top_unrated(
@@ -63,12 +68,13 @@ def top_unrated(
     n_movies = ranked.count()
     pairs = rated.select("userId", "movieId").distinct()
     rated_pos = pairs.join(ranked.select("movieId", "pos"), "movieId")
-    # Positions of each user's rated movies, in order; one partition per user
-    # holds at most one row per movie, whatever the user's rating count.
-    w = Window.partitionBy("userId").orderBy("pos")
+    # j: rank of each rated position within its user, from a global numbering.
+    numbered = global_rank(rated_pos, [F.asc("userId"), F.asc("pos")], store, "rated_positions", "g")
+    first = numbered.groupBy("userId").agg(F.min("g").alias("g0"))
+    j = F.col("g") - F.col("g0") + 1
     t = (
-        rated_pos.withColumn("j", F.row_number().over(w))
-        .where(F.col("pos") - F.col("j") < k)
+        numbered.join(first, "userId")
+        .where(F.col("pos") - j < k)
         .groupBy("userId")
         .agg(F.count(F.lit(1)).alias("t"))
     )
