@@ -214,6 +214,56 @@ def rating_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("rating", "n", (F.col("n") / total).alias("share"))
 
 
+def genre_year_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean development rating per single genre and UTC calendar year of rating.
+
+    ``drift`` is that year's mean minus the genre's mean over all years, so the
+    rows of one genre show how its ratings rise and fall over time.  Ratings are
+    first summed per (genre list, year) with partial aggregation; only that small
+    table is split into single genres, so no rating row is copied once per genre.
+    """
+    year = F.year(epoch_to_utc_date("timestamp")).cast("int")
+    per_list = _dev(spark, folder).groupBy("genres", year.alias("year_rating")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    pieces = per_list.select(F.explode_outer(split_genres(F.col("genres"))).alias("genre"), "year_rating", "n", "s")
+    per = pieces.groupBy("genre", "year_rating").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    # One row per genre and year: a small table, ranked per genre.
+    w = Window.partitionBy("genre")
+    overall = F.sum("s").over(w) / F.sum("n").over(w)
+    return per.select(
+        "genre", "year_rating", "n", (F.col("s") / F.col("n")).alias("mean"),
+        (F.col("s") / F.col("n") - overall).alias("drift"),
+    )
+
+
+def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user over all valid rated rows: how much, how long, on how many days, and how.
+
+    ``n`` ratings, ``first_date`` and ``last_date`` (UTC), ``n_days`` with at
+    least one rating, the ``mean`` rating and ``half_star_share``, the share of
+    ratings at x.5 stars.  Many ratings on few days or an unusual half-star share
+    mark automated accounts; a low count marks cold users.  One grouped
+    aggregate with partial aggregation, so a user with a large share of all rows
+    is combined map-side; dates are derived once per user, not per row, except
+    for the distinct-day count.
+    """
+    rated = _job(spark, folder).rated.df
+    half = (F.col("rating") != F.floor("rating")).cast("double")
+    per_user = rated.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("timestamp").alias("t0"),
+        F.max("timestamp").alias("t1"),
+        F.count_distinct(epoch_to_utc_date("timestamp")).alias("n_days"),
+        F.avg("rating").alias("mean"),
+        F.avg(half).alias("half_star_share"),
+    )
+    return per_user.select(
+        "userId", "n", epoch_to_utc_date("t0").alias("first_date"), epoch_to_utc_date("t1").alias("last_date"),
+        "n_days", "mean", "half_star_share",
+    )
+
+
 # -- the same reports in SQL, for checking against an independent engine ---------
 
 GENRE_COMBO_STATS_SQL = SPLITS_SQL + "SELECT genres, count(*) AS n, avg(rating) AS mean FROM train GROUP BY genres"
@@ -258,6 +308,21 @@ SELECT CAST(year(make_date(1970, 1, 1) + CAST(floor("timestamp" / 86400) AS INTE
 FROM development GROUP BY 1"""
 RATING_VALUE_COUNTS_SQL = SPLITS_SQL + """
 SELECT rating, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM development GROUP BY rating"""
+GENRE_YEAR_TRENDS_SQL = SPLITS_SQL + """,
+pieces AS (
+  SELECT unnest(CASE WHEN genres IS NULL THEN [NULL] ELSE string_split(genres, '|') END) AS genre,
+         CAST(year(make_date(1970, 1, 1) + CAST(floor("timestamp" / 86400) AS INTEGER)) AS INTEGER) AS year_rating,
+         rating
+  FROM development),
+g AS (SELECT genre, year_rating, count(*) AS n, avg(rating) AS mean FROM pieces GROUP BY genre, year_rating)
+SELECT genre, year_rating, n, mean,
+       mean - sum(n * mean) OVER (PARTITION BY genre) / sum(n) OVER (PARTITION BY genre) AS drift
+FROM g"""
+USER_ACTIVITY_PROFILE_SQL = SPLITS_SQL + """,
+d AS (SELECT userId, rating, make_date(1970, 1, 1) + CAST(floor("timestamp" / 86400) AS INTEGER) AS day FROM rated)
+SELECT userId, count(*) AS n, min(day) AS first_date, max(day) AS last_date, count(DISTINCT day) AS n_days,
+       avg(rating) AS mean, avg(CASE WHEN rating <> floor(rating) THEN 1.0 ELSE 0.0 END) AS half_star_share
+FROM d GROUP BY userId"""
 TABLE_PROFILE_SQL = SPLITS_SQL + " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", '{t}' AS type, count(*) AS n_rows, count(\"{c}\") AS n_filled FROM development"
     for c, t in [("userId", "bigint"), ("movieId", "bigint"), ("rating", "double"), ("timestamp", "bigint"),

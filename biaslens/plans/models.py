@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from biaslens.functions.columns import format_fixed
 from biaslens.operators import effects as fx
+from biaslens.operators.joins import lookup
+from biaslens.operators.recommend import global_rank
 from biaslens.plans.job import FINAL_LAMBDA, FINAL_MU, RatingsJob
 
 DEFAULT_LAMBDA = 4.75
@@ -173,6 +175,50 @@ def predict_ratings(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam:
     return job.ws.table("validation_predictions", (job.tag, mu, lam), lambda: pred).df
 
 
+POPULARITY_BINS = 10
+
+
+def model_residuals_by_stratum(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA,
+                               bins: int = POPULARITY_BINS) -> DataFrame:
+    """Where the final model errs: validation error per star value and per movie-popularity bin.
+
+    A movie's popularity is its number of development ratings (the rows its
+    effect was fitted on).  Development movies are numbered ``1..M`` by that
+    count, ties by the smaller movieId, and the movie at position ``p`` falls in
+    bin ``ceil(bins * p / M)``, so bin 1 holds the least rated tenth.  The
+    numbering is a range-partitioned global rank, not a single-task window.
+
+    One grouping-sets aggregate over the written validation predictions gives a
+    row per star value (``stratum_kind = 'rating'``) and a row per bin
+    (``'popularity'``): the row count ``n``, the rows without a prediction
+    (``n_unscored``), and over the scored rows the ``rmse`` and the mean
+    residual (rating minus prediction; positive means the model predicts low).
+    """
+    job = RatingsJob.for_folder(spark, folder)
+    pred = predict_ratings(spark, folder, mu, lam)
+    per_movie = job.development.groupBy("movieId").agg(F.count(F.lit(1)).alias("n_dev"))
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return job.ws.table(f"residuals_{name}", (job.tag,), lambda: df).df
+
+    ranked = global_rank(per_movie, [F.asc("n_dev"), F.asc("movieId")], store, "popularity_order")
+    n_movies = ranked.count()
+    pop = ranked.select("movieId", F.ceil(F.lit(bins) * F.col("pos") / F.lit(n_movies)).cast("int").alias("popularity_bin"))
+    pop = job.ws.table("residuals_popularity", (job.tag, bins), lambda: pop)
+    rows = lookup(pred, pop.df, ["movieId"], "left", rows=pop.rows)
+    resid = F.col("rating") - F.col("pred")
+    agg = rows.groupingSets([["rating"], ["popularity_bin"]], "rating", "popularity_bin").agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("pred").isNull().cast("long")).alias("n_unscored"),
+        F.sqrt(F.avg(resid * resid)).alias("rmse"),
+        F.avg(resid).alias("mean_residual"),
+    )
+    # grouping_id is 1 when only rating is grouped (the bin aggregated away).
+    kind = F.when(F.col("gid") == 1, F.lit("rating")).otherwise(F.lit("popularity"))
+    return agg.select(kind.alias("stratum_kind"), "rating", "popularity_bin", "n", "n_unscored", "rmse", "mean_residual")
+
+
 def regularized_effects(spark: SparkSession, folder: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Shrunk movie and user effects fitted on the train set for penalty ``lam``; written."""
     if lam < 0:
@@ -342,6 +388,21 @@ FINAL_MODEL_EFFECTS_SQL = _final_sql(
 )
 PREDICT_RATINGS_SQL = _final_sql('SELECT userId, movieId, "timestamp", rating, pred FROM sc')
 
+MODEL_RESIDUALS_BY_STRATUM_SQL = _final_sql(f""",
+pop AS (SELECT movieId, count(*) AS n_dev FROM development GROUP BY movieId),
+dec AS (SELECT movieId,
+               CAST(({POPULARITY_BINS} * row_number() OVER (ORDER BY n_dev, movieId) + (SELECT count(*) FROM pop) - 1)
+                    // (SELECT count(*) FROM pop) AS INTEGER) AS popularity_bin
+        FROM pop),
+x AS (SELECT s.rating, s.pred, d.popularity_bin FROM sc s LEFT JOIN dec d ON s.movieId = d.movieId)
+SELECT 'rating' AS stratum_kind, rating, CAST(NULL AS INTEGER) AS popularity_bin, count(*) AS n,
+       count(*) - count(pred) AS n_unscored, sqrt(avg(power(rating - pred, 2))) AS rmse,
+       avg(rating - pred) AS mean_residual
+FROM x GROUP BY rating
+UNION ALL
+SELECT 'popularity', NULL, popularity_bin, count(*), count(*) - count(pred), sqrt(avg(power(rating - pred, 2))),
+       avg(rating - pred)
+FROM x GROUP BY popularity_bin""")
 REGULARIZED_EFFECTS_SQL = _single_sql([("movie", "sum", True), ("user", "sum", True)], DEFAULT_LAMBDA).rsplit(
     "\nSELECT rmse", 1
 )[0] + (

@@ -18,6 +18,7 @@ CASES = [
     ("final_validation", models.final_validation, models.FINAL_VALIDATION_SQL),
     ("final_model_effects", models.final_model_effects, models.FINAL_MODEL_EFFECTS_SQL),
     ("predict_ratings", models.predict_ratings, models.PREDICT_RATINGS_SQL),
+    ("model_residuals_by_stratum", models.model_residuals_by_stratum, models.MODEL_RESIDUALS_BY_STRATUM_SQL),
 ]
 
 
