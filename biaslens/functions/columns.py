@@ -109,3 +109,8 @@ def parameter_grid(start: float, stop: float, step: float) -> list[float]:
     """Inclusive arithmetic grid ``start, start+step, ...`` that tolerates rounding at the end."""
     n = int((stop - start) / step + 1e-10) + 1
     return [start + step * i for i in range(n)]
+
+
+def split_genres(genres) -> Column:
+    """Pieces of a genre list split on every ``|``; pieces keep case and blanks, empty pieces stay."""
+    return F.split(_col(genres), "[|]", -1)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from biaslens.functions.columns import epoch_to_utc_date
+from biaslens.functions.columns import epoch_to_utc_date, split_genres
 from biaslens.plans.job import SPLITS_SQL, RatingsJob
 from biaslens.plans.models import SWEEP_INTERCEPT_AGE_SQL, sweep_intercept_age
 
@@ -41,11 +41,6 @@ def _train(spark, folder) -> DataFrame:
     return _job(spark, folder).train
 
 
-def split_genres(genres) -> F.Column:
-    """Pieces of a genre list split on every ``|``; pieces keep case and blanks, empty pieces stay."""
-    return F.split(genres, "[|]", -1)
-
-
 # -- genre reports ---------------------------------------------------------------
 
 

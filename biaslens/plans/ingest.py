@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biaslens.functions.columns import epoch_to_utc_date, movie_age, release_year
+from biaslens.functions.columns import epoch_to_utc_date, movie_age, release_year, split_genres
 from biaslens.operators import catalog as cat
-from biaslens.plans.explore import split_genres
 from biaslens.plans.job import RATED_COLUMNS, RATED_SQL, RatingsJob
 from biaslens.sources import tables
 

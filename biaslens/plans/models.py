@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from biaslens.functions.columns import format_fixed
+from biaslens.functions.columns import format_fixed, split_genres
 from biaslens.operators import effects as fx
 from biaslens.operators.joins import lookup
 from biaslens.operators.recommend import global_rank
@@ -219,6 +219,33 @@ def model_residuals_by_stratum(spark: SparkSession, folder: str, mu: float = FIN
     return agg.select(kind.alias("stratum_kind"), "rating", "popularity_bin", "n", "n_unscored", "rmse", "mean_residual")
 
 
+def user_genre_residuals(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA) -> DataFrame:
+    """Per user and single genre, what the final model leaves unexplained on the rows it was fitted on.
+
+    For every development row the residual is the rating minus the final
+    model's prediction.  Per (user, genre): ``n`` scored rows, the
+    ``mean_residual`` and the shrunk ``effect`` ``sum / (n + lam)`` that a
+    user-genre term fitted on these residuals would take.  A user whose
+    residuals in one genre stay far from zero has a taste the additive model
+    cannot express.  Residuals are summed per (user, genre list) with partial
+    aggregation before the lists are split, so a heavy user's rows are combined
+    map-side and each rating is not copied once per genre before the shuffle.
+    """
+    job = RatingsJob.for_folder(spark, folder)
+    model = job.final_model(mu, lam)
+    rows = job.development.select("userId", "movieId", "rating", "Age", "genres")
+    pred = fx.with_predictions(model, rows).where(F.col("pred0").isNotNull())
+    per_list = pred.groupBy("userId", "genres").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.col("pred0")).alias("r")
+    )
+    pieces = per_list.select("userId", F.explode_outer(split_genres("genres")).alias("genre"), "n", "r")
+    per = pieces.groupBy("userId", "genre").agg(F.sum("n").alias("n"), F.sum("r").alias("r"))
+    return per.select(
+        "userId", "genre", "n", (F.col("r") / F.col("n")).alias("mean_residual"),
+        (F.col("r") / (F.col("n") + F.lit(float(lam)))).alias("effect"),
+    )
+
+
 def regularized_effects(spark: SparkSession, folder: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Shrunk movie and user effects fitted on the train set for penalty ``lam``; written."""
     if lam < 0:
@@ -403,6 +430,22 @@ UNION ALL
 SELECT 'popularity', NULL, popularity_bin, count(*), count(*) - count(pred), sqrt(avg(power(rating - pred, 2))),
        avg(rating - pred)
 FROM x GROUP BY popularity_bin""")
+def _user_genre_residuals_sql() -> str:
+    from biaslens.plans.job import SPLITS_SQL
+
+    grid = f"SELECT 0 AS grid_index, {_d(FINAL_MU)} AS mu, {_d(FINAL_LAMBDA)} AS lam"
+    effects = [("movie", "sum", True), ("user", "sum", True), ("age", "sum", True), ("genre", "sum", False)]
+    return SPLITS_SQL + model_sql(effects, grid, fit_on="development", score_on="development") + f""",
+pieces AS (
+  SELECT userId, unnest(CASE WHEN genres IS NULL THEN [NULL] ELSE string_split(genres, '|') END) AS genre,
+         rating - pred AS r
+  FROM sc WHERE pred IS NOT NULL)
+SELECT userId, genre, count(*) AS n, avg(r) AS mean_residual, sum(r) / (count(*) + {_d(FINAL_LAMBDA)}) AS effect
+FROM pieces GROUP BY userId, genre"""
+
+
+USER_GENRE_RESIDUALS_SQL = _user_genre_residuals_sql()
+
 REGULARIZED_EFFECTS_SQL = _single_sql([("movie", "sum", True), ("user", "sum", True)], DEFAULT_LAMBDA).rsplit(
     "\nSELECT rmse", 1
 )[0] + (

@@ -19,6 +19,7 @@ CASES = [
     ("final_model_effects", models.final_model_effects, models.FINAL_MODEL_EFFECTS_SQL),
     ("predict_ratings", models.predict_ratings, models.PREDICT_RATINGS_SQL),
     ("model_residuals_by_stratum", models.model_residuals_by_stratum, models.MODEL_RESIDUALS_BY_STRATUM_SQL),
+    ("user_genre_residuals", models.user_genre_residuals, models.USER_GENRE_RESIDUALS_SQL),
 ]
 
 
