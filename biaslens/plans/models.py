@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from biaslens.functions.columns import format_fixed, split_genres
+from biaslens.functions.columns import epoch_to_utc_date, format_fixed, split_genres
 from biaslens.operators import effects as fx
 from biaslens.operators.joins import lookup
 from biaslens.operators.recommend import global_rank
@@ -219,6 +219,42 @@ def model_residuals_by_stratum(spark: SparkSession, folder: str, mu: float = FIN
     return agg.select(kind.alias("stratum_kind"), "rating", "popularity_bin", "n", "n_unscored", "rmse", "mean_residual")
 
 
+def movie_age_residuals(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA) -> DataFrame:
+    """Validation error of the final model per release decade and per years from release to rating.
+
+    The age effect measures a movie's age from one fixed year, not from the
+    date of the rating.  If that misses something, the residual drifts with the
+    years between release and rating (``years_since_release``: UTC year of the
+    rating minus the release year).  One grouping-sets aggregate over the
+    written validation predictions gives a row per ``release_decade``
+    (``stratum_kind = 'release_decade'``) and a row per ``years_since_release``
+    (``'years_since_release'``), with ``n``, ``n_unscored`` and, over the
+    scored rows, ``rmse`` and ``mean_residual``.  Titles without a year form
+    the null group of each kind.
+    """
+    job = RatingsJob.for_folder(spark, folder)
+    pred = predict_ratings(spark, folder, mu, lam)
+    years = job.listings.df.select("movieId", "year")
+    rows = lookup(pred, years, ["movieId"], "left", rows=job.listings.rows)
+    rows = rows.select(
+        "rating", "pred",
+        (F.floor(F.col("year") / 10) * 10).cast("int").alias("release_decade"),
+        (F.year(epoch_to_utc_date("timestamp")) - F.col("year")).cast("int").alias("years_since_release"),
+    )
+    resid = F.col("rating") - F.col("pred")
+    agg = rows.groupingSets([["release_decade"], ["years_since_release"]], "release_decade", "years_since_release").agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("pred").isNull().cast("long")).alias("n_unscored"),
+        F.sqrt(F.avg(resid * resid)).alias("rmse"),
+        F.avg(resid).alias("mean_residual"),
+    )
+    # grouping_id is 1 when only the decade is grouped.
+    kind = F.when(F.col("gid") == 1, F.lit("release_decade")).otherwise(F.lit("years_since_release"))
+    return agg.select(kind.alias("stratum_kind"), "release_decade", "years_since_release", "n", "n_unscored", "rmse",
+                      "mean_residual")
+
+
 def user_genre_residuals(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA) -> DataFrame:
     """Per user and single genre, what the final model leaves unexplained on the rows it was fitted on.
 
@@ -430,6 +466,22 @@ UNION ALL
 SELECT 'popularity', NULL, popularity_bin, count(*), count(*) - count(pred), sqrt(avg(power(rating - pred, 2))),
        avg(rating - pred)
 FROM x GROUP BY popularity_bin""")
+
+MOVIE_AGE_RESIDUALS_SQL = _final_sql(""",
+x AS (SELECT rating, pred, CAST(floor((2020 - Age) / 10) * 10 AS INTEGER) AS release_decade,
+             CAST(year(make_date(1970, 1, 1) + CAST(floor("timestamp" / 86400) AS INTEGER)) - (2020 - Age) AS INTEGER)
+               AS years_since_release
+      FROM sc)
+SELECT 'release_decade' AS stratum_kind, release_decade, CAST(NULL AS INTEGER) AS years_since_release, count(*) AS n,
+       count(*) - count(pred) AS n_unscored, sqrt(avg(power(rating - pred, 2))) AS rmse,
+       avg(rating - pred) AS mean_residual
+FROM x GROUP BY release_decade
+UNION ALL
+SELECT 'years_since_release', NULL, years_since_release, count(*), count(*) - count(pred),
+       sqrt(avg(power(rating - pred, 2))), avg(rating - pred)
+FROM x GROUP BY years_since_release""")
+
+
 def _user_genre_residuals_sql() -> str:
     from biaslens.plans.job import SPLITS_SQL
 

@@ -20,6 +20,7 @@ CASES = [
     ("predict_ratings", models.predict_ratings, models.PREDICT_RATINGS_SQL),
     ("model_residuals_by_stratum", models.model_residuals_by_stratum, models.MODEL_RESIDUALS_BY_STRATUM_SQL),
     ("user_genre_residuals", models.user_genre_residuals, models.USER_GENRE_RESIDUALS_SQL),
+    ("movie_age_residuals", models.movie_age_residuals, models.MOVIE_AGE_RESIDUALS_SQL),
 ]
 
 
