@@ -69,7 +69,7 @@ class Model:
     """A fitted model: intercepts and penalties per grid point, and its effect tables."""
 
     mus: list[float]
-    lams: list[float]
+    lams: list[float | tuple[float, ...]]
     tables: list[EffectTable] = field(default_factory=list)
 
     @property
@@ -84,16 +84,23 @@ def _no_store(df: DataFrame, name: str) -> tuple[DataFrame, int | None]:
     return df, None
 
 
+def penalty(lam: float | tuple[float, ...], j: int) -> float:
+    """The penalty of effect ``j`` at a grid point: shared, or the ``j``-th of a per-effect tuple."""
+    return float(lam[j]) if isinstance(lam, (tuple, list)) else float(lam)
+
+
 def fit(
     train: DataFrame,
     effects: list[Effect],
     mus: list[float],
-    lams: list[float],
+    lams: list[float | tuple[float, ...]],
     store: Store | None = None,
     skip_unused: bool = False,
 ) -> Model:
     """Fit ``effects`` in order for every grid point ``(mus[g], lams[g])``.
 
+    ``lams[g]`` is one penalty for every effect, or a tuple with one penalty
+    per effect (in the order of ``effects``).
     ``train`` needs the effect key columns and ``rating``.  ``store(df, name)``
     writes an intermediate table and returns it with its row count; without it
     tables stay lazy.  With ``skip_unused``, trailing effects that predictions
@@ -113,7 +120,7 @@ def fit(
         F.lit(1).cast("long").alias("_w"),
         *[(F.col("rating") - F.lit(float(mus[g]))).alias(f"_s{g}") for g in range(G)],
     )
-    model = Model(list(map(float, mus)), list(map(float, lams)))
+    model = Model(list(map(float, mus)), [tuple(map(float, x)) if isinstance(x, (tuple, list)) else float(x) for x in lams])
     for j, eff in enumerate(effects):
         agg = work.groupBy(eff.key).agg(
             F.sum("_w").alias("n"), *[F.sum(f"_s{g}").alias(f"_S{g}") for g in range(G)]
@@ -121,7 +128,7 @@ def fit(
         vals = []
         for g in range(G):
             num = F.col(f"_S{g}") if eff.form == SUM else F.col(f"_S{g}") / F.col("n")
-            vals.append((num / (F.col("n") + F.lit(float(lams[g])))).alias(f"v{g}"))
+            vals.append((num / (F.col("n") + F.lit(penalty(lams[g], j)))).alias(f"v{g}"))
         table, rows = store(agg.select(eff.key, "n", *vals), f"effect_{eff.name}")
         model.tables.append(EffectTable(eff, table, rows))
         remaining = list(dict.fromkeys(e.key for e in effects[j + 1 :]))

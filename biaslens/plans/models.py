@@ -21,6 +21,8 @@ DEFAULT_LAMBDA = 4.75
 
 # Penalty grid: 0 to 10 in steps of 0.25 (41 values).
 LAMBDA_GRID = [0.25 * i for i in range(41)]
+# Separate movie and user penalties: each 0 to 10 in steps of 1 (121 pairs).
+PENALTY_STEPS = [float(i) for i in range(11)]
 # Intercept offsets from the train mean for the age model: -0.2 to 0.7 in steps of 0.05 (19 values).
 AGE_OFFSETS = [-0.2 + 0.05 * k for k in range(19)]
 # Intercept offsets from the train mean for the genre model: 0.1 to 0.3 in steps of 0.05 (5 values).
@@ -89,7 +91,11 @@ def _sweep(job: RatingsJob, name: str, effects: list[fx.Effect], mus: list[float
             for g in range(G)
         ]
     )
-    rows = s.select(F.inline(points))
+    return _with_best(s.select(F.inline(points)))
+
+
+def _with_best(rows: DataFrame) -> DataFrame:
+    """Mark ``best`` on the lowest non-null RMSE (first grid point on ties); one row per grid point."""
     w = Window.orderBy(F.col("rmse").isNull(), "rmse", "grid_index")
     return rows.withColumn("best", (F.row_number().over(w) == 1) & F.col("rmse").isNotNull())
 
@@ -102,6 +108,30 @@ def sweep_lambda(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("grid_index").cast("int"), "lam", "rmse", "best")
 
 
+def sweep_penalty_pairs(spark: SparkSession, folder: str, steps: list[float] | None = None) -> DataFrame:
+    """Regularised movie and user model scored for every pair of separate movie and user penalties.
+
+    The final model shares one penalty between its effects.  This sweep fits
+    all ``len(steps) ** 2`` pairs in one pass (one value column per pair) and
+    scores them on the test split, showing what the shared penalty costs.
+    """
+    steps = PENALTY_STEPS if steps is None else [float(x) for x in steps]
+    job = RatingsJob.for_folder(spark, folder)
+    pairs = [(a, b) for a in steps for b in steps]
+    model = job.model("sweep_penalty_pairs", [fx.MOVIE, fx.USER], [job.mean_train] * len(pairs), pairs)
+    s = fx.score(model, job.test)
+    points = F.array(
+        *[
+            F.struct(F.lit(g).alias("grid_index"), F.lit(a).alias("lam_movie"), F.lit(b).alias("lam_user"),
+                     F.col(f"rmse{g}").alias("rmse"))
+            for g, (a, b) in enumerate(pairs)
+        ]
+    )
+    return _with_best(s.select(F.inline(points))).select(
+        F.col("grid_index").cast("int"), "lam_movie", "lam_user", "rmse", "best"
+    )
+
+
 def _intercept_sweep(job: RatingsJob, name: str, effects: list[fx.Effect], offsets: list[float]) -> DataFrame:
     mean = job.mean_train
     mus = [mean + o for o in offsets]
@@ -340,20 +370,23 @@ def _d(x: float) -> str:
 
 
 def model_sql(effects: list[tuple[str, str, bool]], grid: str, fit_on: str = "train",
-              score_on: str = "test") -> str:
+              score_on: str = "test", lam_cols: list[str] | None = None) -> str:
     """SQL CTEs ``e1..ek`` (fitted effects per grid point) and ``res`` (scores per grid point).
 
     ``effects`` lists ``(name, form, added)``; ``grid`` is a query giving
-    ``grid_index, mu, lam``.  Follows the split CTEs of ``SPLITS_SQL``.
+    ``grid_index, mu`` and the penalty columns ``lam_cols`` (one per effect,
+    all ``lam`` by default).  Follows the split CTEs of ``SPLITS_SQL``.
     """
-    parts = [f",\ngrid AS ({grid}),\nr0 AS (SELECT f.*, g.grid_index, g.mu, g.lam, f.rating - g.mu AS r "
+    lam_cols = lam_cols or ["lam"] * len(effects)
+    carried = ", ".join(f"g.{c}" for c in dict.fromkeys(lam_cols))
+    parts = [f",\ngrid AS ({grid}),\nr0 AS (SELECT f.*, g.grid_index, g.mu, {carried}, f.rating - g.mu AS r "
              f"FROM {fit_on} f CROSS JOIN grid g)"]
     for j, (name, form, _) in enumerate(effects, start=1):
         key = _SQL_KEYS[name]
         num = "sum(r)" if form == "sum" else "avg(r)"
         parts.append(
             f",\ne{j} AS (SELECT grid_index, {key} AS k, count(*) AS n, "
-            f"{num} / (count(*) + any_value(lam)) AS v FROM r{j - 1} GROUP BY grid_index, {key})"
+            f"{num} / (count(*) + any_value({lam_cols[j - 1]})) AS v FROM r{j - 1} GROUP BY grid_index, {key})"
         )
         parts.append(
             f",\nr{j} AS (SELECT x.* REPLACE (x.r - e.v AS r) FROM r{j - 1} x JOIN e{j} e "
@@ -413,6 +446,18 @@ def _sweep_lambda_sql() -> str:
             + f"\nSELECT CAST(grid_index AS INTEGER) AS grid_index, lam, rmse, {_BEST} FROM res JOIN grid USING (grid_index)")
 
 
+def _sweep_penalty_pairs_sql() -> str:
+    from biaslens.plans.job import SPLITS_SQL
+
+    n = len(PENALTY_STEPS)
+    grid = (f"SELECT a.i * {n} + b.j AS grid_index, {_TRAIN_MEAN} AS mu, CAST(a.i AS DOUBLE) AS lam_movie, "
+            f"CAST(b.j AS DOUBLE) AS lam_user FROM range({n}) a(i) CROSS JOIN range({n}) b(j)")
+    return (SPLITS_SQL + model_sql([("movie", "sum", True), ("user", "sum", True)], grid,
+                                   lam_cols=["lam_movie", "lam_user"])
+            + f"\nSELECT CAST(grid_index AS INTEGER) AS grid_index, lam_movie, lam_user, rmse, {_BEST} "
+            "FROM res JOIN grid USING (grid_index)")
+
+
 def _sweep_mu_sql(effects, start: float, step: float, n: int) -> str:
     from biaslens.plans.job import SPLITS_SQL
 
@@ -425,6 +470,7 @@ def _sweep_mu_sql(effects, start: float, step: float, n: int) -> str:
 
 # Tuning curves.
 SWEEP_LAMBDA_SQL = _sweep_lambda_sql()
+SWEEP_PENALTY_PAIRS_SQL = _sweep_penalty_pairs_sql()
 SWEEP_INTERCEPT_AGE_SQL = _sweep_mu_sql(
     [("movie", "sum", True), ("user", "sum", True), ("age", "mean", True)], -0.2, 0.05, 19
 )

@@ -21,6 +21,7 @@ CASES = [
     ("model_residuals_by_stratum", models.model_residuals_by_stratum, models.MODEL_RESIDUALS_BY_STRATUM_SQL),
     ("user_genre_residuals", models.user_genre_residuals, models.USER_GENRE_RESIDUALS_SQL),
     ("movie_age_residuals", models.movie_age_residuals, models.MOVIE_AGE_RESIDUALS_SQL),
+    ("sweep_penalty_pairs", models.sweep_penalty_pairs, models.SWEEP_PENALTY_PAIRS_SQL),
 ]
 
 
@@ -44,3 +45,11 @@ def test_splits_match_sql(spark, sf_small):
         SPLITS_SQL + 'SELECT userId, movieId, rating, "timestamp", title, genres, "set" FROM inner_split',
         sf_small,
     )
+
+
+def test_equal_penalty_pairs_match_the_shared_penalty_sweep(spark, sf_small):
+    pairs = models.sweep_penalty_pairs(spark, sf_small).where("lam_movie = lam_user").toPandas()
+    shared = models.sweep_lambda(spark, sf_small).toPandas().set_index("lam")["rmse"]
+    assert len(pairs) == len(models.PENALTY_STEPS)
+    for lam, rmse in zip(pairs["lam_movie"], pairs["rmse"]):
+        assert abs(shared[lam] - rmse) < 1e-9
