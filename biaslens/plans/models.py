@@ -378,7 +378,7 @@ def model_sql(effects: list[tuple[str, str, bool]], grid: str, fit_on: str = "tr
     all ``lam`` by default).  Follows the split CTEs of ``SPLITS_SQL``.
     """
     lam_cols = lam_cols or ["lam"] * len(effects)
-    carried = ", ".join(f"g.{c}" for c in dict.fromkeys(lam_cols))
+    carried = ", ".join(f"g.{c}" for c in dict.fromkeys(lam_cols or ["lam"]))
     parts = [f",\ngrid AS ({grid}),\nr0 AS (SELECT f.*, g.grid_index, g.mu, {carried}, f.rating - g.mu AS r "
              f"FROM {fit_on} f CROSS JOIN grid g)"]
     for j, (name, form, _) in enumerate(effects, start=1):
