@@ -32,6 +32,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biaslens.operators.joins import lookup
+
 KEY_COLS = ("userId", "movieId", "timestamp")
 # Rows with equal keys are further ordered by these columns, then by row id.
 TIE_COLS = ("rating",)
@@ -203,24 +205,33 @@ def drawn_flag(plan: DrawPlan, seed: str, value_col: str = "rating", key_cols=KE
     return expr
 
 
-def _warm_keys(d: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Movies and users that have an undrawn row, from one scan and one grouping-sets aggregate."""
+def _warm_keys(d: DataFrame, store=None) -> tuple[DataFrame, DataFrame, int | None]:
+    """Movies and users that have an undrawn row, from one scan and one grouping-sets aggregate.
+
+    With ``store(df, name) -> (df, rows)`` the key table is written once, so
+    both lookups read it instead of recomputing it, and its exact row count
+    (an upper bound for either side) decides whether a lookup is broadcast.
+    """
     keys = (
         d.where(~F.col("_drawn"))
         .groupingSets([["movieId"], ["userId"]], "movieId", "userId")
         .agg(F.grouping_id().alias("_g"))
     )
+    rows = None
+    if store is not None:
+        keys, rows = store(keys, "warm_keys")
     # grouping_id is 1 for the movieId set (userId aggregated away) and 2 for the userId set.
     movies = keys.where(F.col("_g") == 1).select("movieId", F.lit(True).alias("_m_ok"))
     users = keys.where(F.col("_g") == 2).select("userId", F.lit(True).alias("_u_ok"))
-    return movies, users
+    return movies, users, rows
 
 
 def _label(df: DataFrame, drawn: Column, kept_label: str, held_label: str, cold_label: str,
-           with_returned: bool) -> DataFrame:
+           with_returned: bool, store=None) -> DataFrame:
     d = df.withColumn("_drawn", drawn)
-    movies, users = _warm_keys(d)
-    drawn_rows = d.where(F.col("_drawn")).join(movies, "movieId", "left").join(users, "userId", "left")
+    movies, users, rows = _warm_keys(d, store)
+    drawn_rows = lookup(lookup(d.where(F.col("_drawn")), movies, ["movieId"], "left", rows=rows),
+                        users, ["userId"], "left", rows=rows)
     ok = F.coalesce(F.col("_m_ok") & F.col("_u_ok"), F.lit(False))
     held_cols = [F.when(ok, F.lit(held_label)).otherwise(F.lit(cold_label)).alias("set")]
     kept_cols = [F.lit(kept_label).alias("set")]
@@ -232,15 +243,16 @@ def _label(df: DataFrame, drawn: Column, kept_label: str, held_label: str, cold_
     return kept.unionByName(held)
 
 
-def label_return_cold(df: DataFrame, drawn: Column) -> DataFrame:
+def label_return_cold(df: DataFrame, drawn: Column, store=None) -> DataFrame:
     """Validation holdout that returns cold rows.
 
     Drawn rows go to ``validation`` only if their movie and their user each occur
     among undrawn rows; other drawn rows return to ``development`` (``returned``).
+    ``store`` optionally writes the small table of warm movies and users.
     """
-    return _label(df, drawn, "development", "validation", "development", with_returned=True)
+    return _label(df, drawn, "development", "validation", "development", with_returned=True, store=store)
 
 
-def label_drop_cold(df: DataFrame, drawn: Column) -> DataFrame:
+def label_drop_cold(df: DataFrame, drawn: Column, store=None) -> DataFrame:
     """Test holdout that drops cold rows: drawn rows whose movie or user is not in train are ``dropped``."""
-    return _label(df, drawn, "train", "test", "dropped", with_returned=False)
+    return _label(df, drawn, "train", "test", "dropped", with_returned=False, store=store)

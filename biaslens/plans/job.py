@@ -104,7 +104,9 @@ class RatingsJob:
     def outer(self):
         """Rated rows labelled ``development`` or ``validation`` (cold drawn rows return); written."""
         flag = sp.drawn_flag(self.outer_plan, OUTER_SEED)
-        return self._table("outer_split", lambda: sp.label_return_cold(self.rated.df, flag), partition_by=["set"])
+        keys = self._keys_store("outer")
+        return self._table("outer_split", lambda: sp.label_return_cold(self.rated.df, flag, keys),
+                           partition_by=["set"])
 
     @property
     def development(self) -> DataFrame:
@@ -124,7 +126,8 @@ class RatingsJob:
         """Development rows labelled ``train``, ``test`` or ``dropped``; written."""
         flag = sp.drawn_flag(self.inner_plan, INNER_SEED)
         dev = self.development.drop("set", "returned")
-        return self._table("inner_split", lambda: sp.label_drop_cold(dev, flag), partition_by=["set"])
+        keys = self._keys_store("inner")
+        return self._table("inner_split", lambda: sp.label_drop_cold(dev, flag, keys), partition_by=["set"])
 
     @property
     def train(self) -> DataFrame:
@@ -144,6 +147,13 @@ class RatingsJob:
 
         return store
 
+    def _keys_store(self, split: str):
+        def store(df: DataFrame, name: str):
+            w = self.ws.write(df, f"{split}_{name}", (self.tag,))
+            return w.df, w.rows
+
+        return store
+
     # -- models ---------------------------------------------------------------
     def model(self, name: str, effects: list[fx.Effect], mus: list[float], lams: list[float],
               on: str = "train", skip_unused: bool = True) -> fx.Model:
