@@ -81,7 +81,8 @@ def top_unrated(
     users = lookup(user_scores.select("userId", "b"), t, ["userId"], "left")
     reach = F.least(F.lit(k) + F.coalesce(F.col("t"), F.lit(0)), F.lit(n_movies))
     slots = users.where(reach >= 1).select("userId", "b", F.explode(F.sequence(F.lit(1), reach.cast("long"))).alias("pos"))
-    open_slots = slots.join(rated_pos.select("userId", "pos"), ["userId", "pos"], "left_anti")
+    # Read the rated positions back from the written numbering instead of recomputing the distinct pairs.
+    open_slots = slots.join(numbered.select("userId", "pos"), ["userId", "pos"], "left_anti")
     picks = open_slots.join(ranked.select("movieId", "s", "pos"), "pos")
     wr = Window.partitionBy("userId").orderBy("pos")
     return picks.select(
