@@ -8,6 +8,8 @@ and scored once on the validation set.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -351,13 +353,12 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
         best_of(sweep_intercept_genre(spark, folder), "rmse"),
         final_validation(spark, folder).select("rmse"),
     ]
-    values = []
-    for df in scores:
-        r = df.first()
-        values.append(None if r is None else r["rmse"])
-    rows = [(i + 1, m, v) for i, (m, v) in enumerate(zip(LEADERBOARD_METHODS, values))]
-    board = spark.createDataFrame(rows, "position INT, method STRING, rmse DOUBLE")
-    return board.select("position", "method", "rmse", format_fixed("rmse", 5).alias("RMSE"))
+    # The eight score rows are evaluated together in one job; a method without a score keeps its row.
+    parts = [df.select(F.lit(i).cast("int").alias("position"), F.col("rmse")) for i, df in enumerate(scores, start=1)]
+    found = reduce(DataFrame.unionByName, parts)
+    methods = spark.createDataFrame(list(enumerate(LEADERBOARD_METHODS, start=1)), "position INT, method STRING")
+    board = methods.join(found, "position", "left")
+    return board.select("position", "method", "rmse", format_fixed("rmse", 5).alias("RMSE")).orderBy("position")
 
 
 # -- the same models in SQL, for checking against an independent engine ---------
