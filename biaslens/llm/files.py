@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from biaslens.llm.tables import StepTables
 
-MANIFEST = "task int, number int, file string, n_records long, n_items long, n_bytes long"
+MANIFEST = "section int, number int, file string, n_records long, n_items long, n_bytes long"
 
 
 def store(path: str) -> tuple[fs.FileSystem, str]:
@@ -28,11 +28,14 @@ def store(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class FileRoller:
-    """Writes the files of one task attempt; the caller says when the next one begins."""
+    """Writes the files of one task attempt; the caller says when the next one begins.
+
+    Files are named by section and number; a section is written by one task only.
+    """
 
     def __init__(self, folder: str, suffix: str):
         self.files, self.folder = store(folder)
-        self.suffix = suffix
+        self.suffix, self.section, self.number = suffix, TaskContext.get().partitionId(), 0
         self.attempt = uuid.uuid4().hex
         self.files.create_dir(f"{self.folder}/_temporary", recursive=True)
         self.rows: list[dict] = []
@@ -42,8 +45,7 @@ class FileRoller:
         if self.out is None:
             name = f"_temporary/{self.attempt}-{len(self.rows)}{self.suffix}"
             self.out = self.files.open_output_stream(f"{self.folder}/{name}")
-            task = TaskContext.get().partitionId()
-            self.rows.append({"task": task, "number": len(self.rows), "file": name, "n_records": 0, "n_items": 0, "n_bytes": 0})
+            self.rows.append({"section": self.section, "number": self.number, "file": name, "n_records": 0, "n_items": 0, "n_bytes": 0})
         self.out.write(data)
         row = self.rows[-1]
         row["n_records"] += records
@@ -58,10 +60,15 @@ class FileRoller:
         if self.out is not None:
             self.out.close()
             self.out = None
+            self.number += 1
+
+    def begin_section(self, section: int) -> None:
+        self.close()
+        self.section, self.number = section, 0
 
     def manifest(self) -> pa.RecordBatch:
         types = [pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        names = ["task", "number", "file", "n_records", "n_items", "n_bytes"]
+        names = ["section", "number", "file", "n_records", "n_items", "n_bytes"]
         return pa.RecordBatch.from_pylist(self.rows, pa.schema(list(zip(names, types, strict=True))))
 
 
@@ -75,7 +82,7 @@ def publish(written: DataFrame, folder: str, tables: StepTables) -> DataFrame:
             rows = batch.to_pylist()
             for row in rows:
                 suffix = row["file"].partition(".")[2]
-                final = f"part-{row['task']:05d}-{row['number']:05d}.{suffix}"
+                final = f"part-{row['section']:05d}-{row['number']:05d}.{suffix}"
                 # A repeated attempt finds the file moved already.
                 if files.get_file_info(f"{root}/{row['file']}").type != fs.FileType.NotFound:
                     files.move(f"{root}/{row['file']}", f"{root}/{final}")

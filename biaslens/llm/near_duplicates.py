@@ -157,6 +157,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return labelled.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents but for those that repeat an earlier one; one row stays of each group.
+
+    Rows with a null doc_id stay.  The columns stay as they are.
+    """
+    tables = StepTables(docs.sparkSession, "deduplication")
+    groups = tables.write(near_duplicates(docs, shingle_words, percent), "groups")
+    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, over all documents."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=3, percent=85)

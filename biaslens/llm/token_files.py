@@ -164,7 +164,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, tables:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     manifest = publish(ordered.mapInArrow(_write(folder, definition), MANIFEST), folder, tables)
-    before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("section", "number").rowsBetween(Window.unboundedPreceding, -1)
     return manifest.withColumn("start", F.coalesce(F.sum("n_items").over(before), F.lit(0)))
 
 
