@@ -172,7 +172,7 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return manifest.select("file").repartition(F.col("file")).mapInArrow(run, schema)
+    return manifest.select("file").repartitionByRange(max(1, manifest.count()), "file").mapInArrow(run, schema)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

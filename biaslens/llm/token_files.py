@@ -13,6 +13,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -54,10 +55,15 @@ class WordEncoder:
         """Each text's ids as little-endian 32-bit integers."""
         parts = [text.translate(_FOLD).split(b" ") for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {b"": b""}
-        new = list(set().union(*parts).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in new], add_special_tokens=False)
-        self.known.update((x, struct.pack(f"<{len(e.ids)}I", *e.ids)) for x, e in zip(new, found, strict=True))
+            # What came first is what comes most often.
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        new = set().union(*parts).difference(self.known)
+        # A mark after a letter is a token of its own, so the word before it is looked up alone.
+        marked = {x for x in new if x[-1:] in (b",", b".") and x[-2:-1].isalpha()}
+        plain = list((new - marked).union(x[:-1] for x in marked).union((b",", b".")).difference(self.known))
+        found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in plain], add_special_tokens=False)
+        self.known.update((x, struct.pack(f"<{len(e.ids)}I", *e.ids)) for x, e in zip(plain, found, strict=True))
+        self.known.update((x, self.known[x[:-1]] + self.known[x[-1:]]) for x in marked)
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 
@@ -178,7 +184,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                 columns = [pa.array(x, pa.int64()) for x in zip(*found, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = manifest.select("file", "start").repartition(F.col("file"))
+    spread = manifest.select("file", "start").repartitionByRange(max(1, manifest.count()), "file")
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,10 @@ class _Weights(dict):
 
     def __missing__(self, piece: str) -> float:
         if len(self) >= REMEMBERED:
+            # What came first is what comes most often.
+            frequent = list(islice(self.items(), REMEMBERED // 2))
             self.clear()
+            self.update(frequent)
         found = sum(max(self.weights.get(x, 0.0) for x in beginnings(w)) for w in words_of(piece, self.restorer))
         self[piece] = found
         return found
