@@ -91,7 +91,7 @@ def positive_long(text) -> Column:
     """Digits-only text as a BIGINT from 1 to 2^63-1, else null."""
     t = _col(text)
     v = t.try_cast("bigint")
-    return F.when(t.rlike("^[0-9]+$") & (v >= 1), v)
+    return F.when(t.rlike(r"^[0-9]+\z") & (v >= 1), v)
 
 
 def round_half_away(x, digits: int) -> Column:

@@ -95,7 +95,6 @@ def fit(
     mus: list[float],
     lams: list[float | tuple[float, ...]],
     store: Store | None = None,
-    skip_unused: bool = False,
 ) -> Model:
     """Fit ``effects`` in order for every grid point ``(mus[g], lams[g])``.
 
@@ -103,49 +102,53 @@ def fit(
     per effect (in the order of ``effects``).
     ``train`` needs the effect key columns and ``rating``.  ``store(df, name)``
     writes an intermediate table and returns it with its row count; without it
-    tables stay lazy.  With ``skip_unused``, trailing effects that predictions
-    do not add are not fitted.
+    tables stay lazy.  Grid points that agree so far share one column
+    of residuals, so a sweep of one penalty reads a single column for the first effect.
     """
     if len(mus) != len(lams):
         raise ValueError("mus and lams must have the same length")
     store = store or _no_store
-    if skip_unused:
-        effects = list(effects)
-        while effects and not effects[-1].added:
-            effects.pop()
     G = len(mus)
+    # The residual column of each grid point, and one grid point that stands for each column.
+    shared = list(dict.fromkeys(map(float, mus)))
+    column = [shared.index(float(mu)) for mu in mus]
+    points = [column.index(d) for d in range(len(shared))]
     keys = list(dict.fromkeys(e.key for e in effects))
     work = train.select(
         *keys,
         F.lit(1).cast("long").alias("_w"),
-        *[(F.col("rating") - F.lit(float(mus[g]))).alias(f"_s{g}") for g in range(G)],
+        *[(F.col("rating") - F.lit(mu)).alias(f"_s{d}") for d, mu in enumerate(shared)],
     )
     model = Model(list(map(float, mus)), [tuple(map(float, x)) if isinstance(x, (tuple, list)) else float(x) for x in lams])
     for j, eff in enumerate(effects):
         agg = work.groupBy(eff.key).agg(
-            F.sum("_w").alias("n"), *[F.sum(f"_s{g}").alias(f"_S{g}") for g in range(G)]
+            F.sum("_w").alias("n"), *[F.sum(f"_s{d}").alias(f"_S{d}") for d in range(len(points))]
         )
         vals = []
         for g in range(G):
-            num = F.col(f"_S{g}") if eff.form == SUM else F.col(f"_S{g}") / F.col("n")
+            num = F.col(f"_S{column[g]}") if eff.form == SUM else F.col(f"_S{column[g]}") / F.col("n")
             vals.append((num / (F.col("n") + F.lit(penalty(lams[g], j)))).alias(f"v{g}"))
         table, rows = store(agg.select(eff.key, "n", *vals), f"effect_{eff.name}")
         model.tables.append(EffectTable(eff, table, rows))
         remaining = list(dict.fromkeys(e.key for e in effects[j + 1 :]))
         if not remaining:
             break
-        lk = table.select(eff.key, *[F.col(f"v{g}").alias(f"_e{g}") for g in range(G)])
+        before, states = column, [(column[g], penalty(lams[g], j)) for g in range(G)]
+        shared = list(dict.fromkeys(states))
+        column = [shared.index(state) for state in states]
+        points = [column.index(d) for d in range(len(shared))]
+        lk = table.select(eff.key, *[F.col(f"v{g}").alias(f"_e{d}") for d, g in enumerate(points)])
         joined = lookup(work, lk, [eff.key], "left", null_safe=eff.null_safe, rows=rows)
         work = joined.select(
             *remaining,
             "_w",
-            *[(F.col(f"_s{g}") - F.col("_w") * F.col(f"_e{g}")).alias(f"_s{g}") for g in range(G)],
+            *[(F.col(f"_s{before[g]}") - F.col("_w") * F.col(f"_e{d}")).alias(f"_s{d}") for d, g in enumerate(points)],
         )
         if not fits_broadcast(lk, rows):
             # The rows were just shuffled for this join: compact them to the keys
             # of the remaining effects so later effects never repeat the join.
             cells = work.groupBy(*remaining).agg(
-                F.sum("_w").alias("_w"), *[F.sum(f"_s{g}").alias(f"_s{g}") for g in range(G)]
+                F.sum("_w").alias("_w"), *[F.sum(f"_s{d}").alias(f"_s{d}") for d in range(len(points))]
             )
             work, _ = store(cells, f"cells_after_{eff.name}")
     return model
@@ -189,11 +192,3 @@ def score(model: Model, test: DataFrame) -> DataFrame:
         "n_unscored",
         *[F.when(ok, F.sqrt(F.col(f"_sse{g}") / F.col("n_test"))).alias(f"rmse{g}") for g in range(G)],
     )
-
-
-def rmse(truth: str = "rating", pred: str = "pred") -> tuple:
-    """Aggregate columns for root mean squared error that is null when any prediction is null."""
-    n = F.count(F.lit(1))
-    missing = F.count_if(F.col(pred).isNull())
-    value = F.when((missing == 0) & (n > 0), F.sqrt(F.avg((F.col(truth) - F.col(pred)) ** 2)))
-    return value, missing

@@ -25,9 +25,6 @@ DENSITY_POINTS = 512
 MIN_USERS = 100
 # Minimum train ratings per user for the histogram of active users.
 MIN_USER_RATINGS = 100
-# Bandwidths beyond which a Gaussian kernel term is exactly 0.0 in double precision
-# (exp(-39 ** 2 / 2) underflows), so a value only touches grid points this close.
-KERNEL_REACH = 39.0
 
 
 def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
@@ -91,10 +88,8 @@ def kernel_density(values: DataFrame, column: str, points: int = DENSITY_POINTS)
     """Gaussian kernel density of ``column`` at ``points`` even points from min to max.
 
     Values are counted per distinct value first, so the work grows with the
-    number of distinct values, not rows.  Each distinct value is expanded only
-    to the grid points within ``KERNEL_REACH`` bandwidths, where its kernel term
-    is not exactly zero, and the terms are summed per grid point.  The result is
-    exact and no value list passes through the driver.
+    number of distinct values, not rows.  Each distinct value adds its kernel term
+    to every grid point; no value list passes through the driver.
     """
     spark = values.sparkSession
     x = F.col(column)
@@ -109,14 +104,9 @@ def kernel_density(values: DataFrame, column: str, points: int = DENSITY_POINTS)
     spread = sd if iqr == 0 else min(sd, iqr / 1.34)
     h = 0.9 * spread * n ** (-0.2)
     step = (hi - lo) / (points - 1)
-    reach = KERNEL_REACH * h
-    first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(lo) - F.lit(reach)) / F.lit(step)).cast("int"))
-    last = F.least(F.lit(points - 1), F.floor((F.col("v") - F.lit(lo) + F.lit(reach)) / F.lit(step)).cast("int"))
     at = F.lit(float(lo)) + F.col("idx") * F.lit(step)
     terms = (
-        counts.select("v", "c", first.alias("a"), last.alias("b"))
-        .where(F.col("a") <= F.col("b"))
-        .select("v", "c", F.explode(F.sequence("a", "b")).alias("idx"))
+        counts.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx"))
         .select("idx", (F.col("c") * F.exp(-F.pow((at - F.col("v")) / F.lit(h), 2) / 2)).alias("t"))
     )
     norm = n * h * math.sqrt(2 * math.pi)

@@ -18,15 +18,9 @@ from biaslens.plans.models import SWEEP_INTERCEPT_AGE_SQL, sweep_intercept_age
 
 # Genre patterns counted by the genre match report.
 GENRE_PATTERNS = ["Drama", "Comedy", "Thriller", "Romance"]
-# Title patterns compared by the title ranking report: candidate most-rated movies.
-TITLE_PATTERNS = [
-    "Forrest Gump (\\d*)",
-    "Jurassic Park, (\\d*)",
-    "Pulp Fiction (\\d*)",
-    "Shawshank Redemption, The (\\d*)",
-    "Speed 2: Cruise Control (\\d*)",
-]
-DEFAULT_TITLE_PATTERN = "Pulp Fiction (\\d*)"
+# Title patterns compared by the title ranking report: words that many titles share.
+TITLE_PATTERNS = ["Night", "Shadow", "River", "House", "Dark"]
+DEFAULT_TITLE_PATTERN = "Night"
 
 
 def _job(spark: SparkSession, folder: str) -> RatingsJob:

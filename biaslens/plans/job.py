@@ -13,7 +13,6 @@ Split tables are partitioned by their label, so reading one set prunes the rest.
 
 from __future__ import annotations
 
-import os
 import threading
 from functools import cached_property
 
@@ -25,7 +24,7 @@ from biaslens.operators import effects as fx
 from biaslens.operators import split as sp
 from biaslens.operators.joins import lookup
 from biaslens.sources import tables
-from biaslens.workspace import Workspace
+from biaslens.workspace import Workspace, input_version
 
 OUTER_SEED = "1:outer"
 OUTER_P = 0.1
@@ -57,14 +56,14 @@ class RatingsJob:
 
     @staticmethod
     def for_folder(spark: SparkSession, folder: str) -> RatingsJob:
-        """The job over ``movie_ratings`` and ``movie_catalog`` in ``folder``, shared within a run."""
+        """The job over ``movie_ratings`` and ``movie_catalog`` in ``folder``, shared until their files change."""
         ws = Workspace.of(spark)
-        key = (ws.root, "folder", os.path.abspath(folder))
+        tag = f"folder:{folder.rstrip('/')}:{input_version(spark, folder, 'movie_ratings', 'movie_catalog')}"
+        key = (ws.root, tag)
         with _JOBS_LOCK:
             job = _JOBS.get(key)
             if job is None:
-                job = RatingsJob(spark, tables.ratings(spark, folder), tables.catalog(spark, folder),
-                                 f"folder:{os.path.abspath(folder)}", ws)
+                job = RatingsJob(spark, tables.ratings(spark, folder), tables.catalog(spark, folder), tag, ws)
                 _JOBS[key] = job
             return job
 
@@ -138,8 +137,10 @@ class RatingsJob:
         return self.inner.df.where(F.col("set") == "test")
 
     @cached_property
-    def mean_train(self) -> float | None:
-        return self.train.agg(F.avg("rating")).first()[0]
+    def mean_train(self) -> float:
+        """Mean train rating; not a number for an empty train set, whose scores are null."""
+        mean = self.train.agg(F.avg("rating")).first()[0]
+        return float("nan") if mean is None else mean
 
     def _counts_store(self, name: str):
         def store(df: DataFrame) -> DataFrame:
@@ -156,9 +157,9 @@ class RatingsJob:
 
     # -- models ---------------------------------------------------------------
     def model(self, name: str, effects: list[fx.Effect], mus: list[float], lams: list[float],
-              on: str = "train", skip_unused: bool = True) -> fx.Model:
+              on: str = "train") -> fx.Model:
         """Fit (once per run) a model on ``train`` or ``development``."""
-        key = (name, on, tuple(effects), tuple(mus), tuple(lams), skip_unused)
+        key = (name, on, tuple(effects), tuple(mus), tuple(lams))
         with self._lock:
             if key in self._models:
                 return self._models[key]
@@ -168,15 +169,14 @@ class RatingsJob:
             w = self.ws.write(df, f"model_{name}_{part}", (self.tag,) + key)
             return w.df, w.rows
 
-        model = fx.fit(rows, effects, mus, lams, store=store, skip_unused=skip_unused)
+        model = fx.fit(rows, effects, mus, lams, store=store)
         with self._lock:
             self._models[key] = model
         return model
 
     def final_model(self, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA) -> fx.Model:
         """Movie, user, age and genre effects on the whole development set; genre is fitted, not added."""
-        return self.model("final", [fx.MOVIE, fx.USER, fx.AGE, fx.GENRE_UNUSED], [mu], [lam],
-                          on="development", skip_unused=False)
+        return self.model("final", [fx.MOVIE, fx.USER, fx.AGE, fx.GENRE_UNUSED], [mu], [lam], on="development")
 
 
 # -- the same stages in SQL, for checking the job against an independent engine --

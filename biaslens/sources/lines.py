@@ -54,8 +54,8 @@ def parse_rating_lines(lines: DataFrame, keep: list[str] | None = None) -> DataF
         {
             "_u": positive_long(c("_f0")),
             "_m": positive_long(c("_f1")),
-            "_r": F.when(c("_f2").rlike(r"^[0-9]*\.?[0-9]*$") & c("_f2").rlike("[0-9]"), c("_f2").try_cast("double")),
-            "_ts": F.when(c("_f3").rlike("^[0-9]+$"), c("_f3").try_cast("bigint")),
+            "_r": F.when(c("_f2").rlike(r"^[0-9]*\.?[0-9]*\z") & c("_f2").rlike("[0-9]"), c("_f2").try_cast("double")),
+            "_ts": F.when(c("_f3").rlike(r"^[0-9]+\z"), c("_f3").try_cast("bigint")),
         },
         {
             "reason": _reason(

@@ -8,15 +8,17 @@ reuse a table instead of recomputing it.
 
 The tables live under the folder the cluster names in ``spark.checkpoint.dir``
 (shared storage on a real cluster).  Only a local-mode session without a
-checkpoint folder, such as a test session, gets a folder of its own; on a
-cluster an unset ``spark.checkpoint.dir`` is an error, because a folder on one
-machine is not visible to the executors of another.
+checkpoint folder, such as a test session, gets one under its warehouse folder;
+on a cluster an unset ``spark.checkpoint.dir`` is an error, because a folder on
+one machine is not visible to the executors of another.
+
+Tables are remembered by the state of their input files (``input_version``), so
+new or changed files are read by the next request of the same session.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import threading
 import uuid
 
@@ -36,11 +38,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-        root = tempfile.mkdtemp(prefix="biaslens-checkpoint-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
 
+def input_version(spark: SparkSession, folder: str, *names: str) -> str:
+    """A digest of the paths, sizes and times of the files behind tables of a folder.
+
+    It changes whenever a file is added, replaced or removed.
+    """
+    digest = hashlib.sha256()
+    conf = spark._jsc.hadoopConfiguration()
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+        files = path.getFileSystem(conf)
+        found = []
+        if files.exists(path):
+            listing = files.listFiles(path, True)
+            while listing.hasNext():
+                status = listing.next()
+                found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        digest.update(repr((name, sorted(found))).encode())
+    return digest.hexdigest()[:16]
+
+
 class Written:
     """A table written by the workspace: its DataFrame, location and (counted on first use) row count."""
 
@@ -91,7 +113,8 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return Written(self.spark.read.parquet(path), path)
+        # With the schema given, an empty partitioned table can be read as well.
+        return Written(self.spark.read.schema(df.schema).parquet(path).select(*df.columns), path)
 
     def table(self, name: str, key: tuple, build, partition_by: list[str] | None = None) -> Written:
         """Return the table ``name`` for ``key``, building and writing it once per run."""
@@ -105,11 +128,6 @@ class Workspace:
             self._done.setdefault(full, written)
             return self._done[full]
 
-    def forget(self) -> None:
-        """Drop the memory of written tables so the next request rebuilds them."""
-        with self._lock:
-            self._done.clear()
-
     def fresh_folder(self, name: str) -> str:
         """A new, unused folder under the workspace for a job's own output."""
         return f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"

@@ -28,7 +28,7 @@ CASES = [
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_model_matches_sql(spark, folder_name, name, query, sql):
-    from conftest import data_folder
+    from folders import data_folder
 
     folder = data_folder(folder_name)
     assert_same(query(spark, folder), sql, folder)

@@ -6,7 +6,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import data_folder
+from folders import data_folder
 
 from biaslens.operators.recommend import top_unrated
 from biaslens.plans import explore, models, recommend, splits
