@@ -13,6 +13,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -29,8 +30,8 @@ BLOCK_IDS = 65_536
 # A file is closed after the document that takes it past so many bytes.
 FILE_BYTES = 256 << 20
 END_ID = 1
-# Pieces of text whose ids a task remembers, and texts that are looked up at once.
-REMEMBERED = 300_000
+# Pieces of text whose ids a worker process remembers, and texts that are looked up at once.
+REMEMBERED = 600_000
 TEXTS_AT_ONCE = 256
 
 # A-Z in lower case and line ends as blanks: the tokenizer takes both alike.
@@ -67,6 +68,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The encoder of this worker process: its tasks share what it remembers."""
+    return WordEncoder(definition)
+
+
 def pack_block(ids: np.ndarray, compress) -> list[bytes]:
     """The four compressed byte planes of a block of ids."""
     planes = np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T)
@@ -143,7 +150,7 @@ def read_token_file(path: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
 
 def _write(folder: str, definition: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, roller = WordEncoder(definition), FileRoller(folder, ".ids")
+        encoder, roller = _encoder(definition), FileRoller(folder, ".ids")
         file, end = _TokenFile(roller), struct.pack("<I", END_ID)
         for batch in batches:
             offsets, raw = text_buffers(batch.column(1))
