@@ -1,14 +1,16 @@
 """Near-duplicate vectors by an inverted file with product-quantised residuals.
 
 The index is fitted on a bounded sample and holds every vector.  A vector lies in the list
-of its nearest centre; what is left of it is kept as one code per subspace.  Each vector
-looks through the lists of its PROBES nearest centres: tables of distances between the
-query and all codes give an estimate for every member, members that can't be near enough
-are passed over, and the others are compared by their exact cosine.
-
-Equal vectors are compared as one.  Large lists are cut into parts, so that a task never
-holds more than PART_ROWS members and as many queries, and tasks return numbers of links
-and a spanning forest, never all pairs.
+of its nearest centre; what is left of it is kept as one code per subspace.  A list is passed
+over only where geometry rules out a link: its members are no nearer to another centre than
+to their own, so a vector too far on the other side of the plane between the two centres
+can't be near any of them.  In the other lists, tables of distances between the vector and
+all codes rule out further members, and the rest are compared by their exact cosine.  No link
+is lost, however many lists a group of near vectors spans.
+
+Equal vectors are compared as one.  Lists are packed into blocks of bounded size, large ones
+cut apart, and a task compares two blocks.  Tasks return numbers of links and a spanning
+forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -30,27 +32,26 @@ from biaslens.llm.tables import StepTables
 SAMPLE = 50_000
 LIST_VECTORS = 250
 MOST_LISTS = 4_096
-PROBES = 12
 SUBSPACES = 8
 CODES = 64
-PART_ROWS = 4_000
+# Vectors of a block take up at most so many bytes; few vectors still make about LEAST_BLOCKS.
+BLOCK_BYTES = 16_000_000
+LEAST_BLOCKS = 8
+# Rows and columns of the matrices in which a task compares vectors.
+TILE = 2_048
 
-_INDEXED = "vec_id long, copies long, vec binary, codes binary, error double, lists array<int>"
+_INDEXED = "vec_id long, copies long, vec binary, list int, codes binary, error double"
 
 
-def _nearest(x: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
-    distance = (centres**2).sum(axis=1) - 2 * x @ centres.T
-    if n == 1:
-        return distance.argmin(axis=1)[:, None]
-    some = np.argpartition(distance, n - 1, axis=1)[:, :n] if n < len(centres) else np.tile(np.arange(len(centres)), (len(x), 1))
-    return np.take_along_axis(some, np.take_along_axis(distance, some, 1).argsort(axis=1, kind="stable"), 1)
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) - 2 * x @ centres.T).argmin(axis=1)
 
 
 def _centres(x: np.ndarray, n: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
     """k-means; centres without vectors stay where they are."""
     centres = x[rng.choice(len(x), min(n, len(x)), replace=False)]
     for _ in range(rounds):
-        own = np.concatenate([_nearest(x[i : i + 8192], centres)[:, 0] for i in range(0, len(x), 8192)])
+        own = np.concatenate([_nearest(x[i : i + 8192], centres) for i in range(0, len(x), 8192)])
         order = np.argsort(own, kind="stable")
         found, first = np.unique(own[order], return_index=True)
         centres[found] = np.add.reduceat(x[order], first) / np.diff(np.append(first, len(x)))[:, None]
@@ -66,7 +67,7 @@ class VectorIndex:
     def fit(x: np.ndarray, n_lists: int) -> VectorIndex:
         rng = np.random.default_rng(7)
         centres = _centres(x, n_lists, rng)
-        rest = x - centres[_nearest(x, centres)[:, 0]]
+        rest = x - centres[_nearest(x, centres)]
         return VectorIndex(centres, [_centres(part, CODES, rng) for part in np.array_split(rest, SUBSPACES, axis=1) if part.shape[1]])
 
     def _parts(self, x: np.ndarray) -> list[np.ndarray]:
@@ -75,17 +76,25 @@ class VectorIndex:
     def encode(self, x: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of vectors in their lists, and how far each is from what its codes say."""
         rest = self._parts(x - self.centres[own])
-        codes = np.stack([_nearest(part, book)[:, 0] for part, book in zip(rest, self.books, strict=True)], axis=1)
+        codes = np.stack([_nearest(part, book) for part, book in zip(rest, self.books, strict=True)], axis=1)
         off = sum(((part - book[code]) ** 2).sum(axis=1) for part, book, code in zip(rest, self.books, codes.T, strict=True))
         return codes.astype(np.uint8), np.sqrt(off)
 
+    def searched(self, queries: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+        """Which lists can hold a vector within ``reach`` of each query; ``own`` are the queries' lists."""
+        squares = (self.centres**2).sum(axis=1)
+        farther = squares - 2 * queries @ self.centres.T
+        farther -= np.take_along_axis(farther, own[:, None], 1)
+        apart = squares[own][:, None] + squares - 2 * (self.centres @ self.centres.T)[own]
+        return farther <= 2 * reach * np.sqrt(np.maximum(apart, 0)) + 1e-6
+
     def distances(self, queries: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
-        """Distance of each query to what each member's codes say, from one table per subspace."""
-        total = np.zeros((len(queries), len(codes)))
+        """Squared distance of what each member's codes say to each query, from one table per subspace."""
+        total = np.zeros((len(codes), len(queries)), np.float32)
         for part, book, code in zip(self._parts(queries - self.centres[number]), self.books, codes.T, strict=True):
-            table = (part**2).sum(axis=1)[:, None] + (book**2).sum(axis=1) - 2 * part @ book.T
-            total += table[:, code]
-        return np.sqrt(np.maximum(total, 0))
+            table = (book**2).sum(axis=1)[:, None] + (part**2).sum(axis=1) - 2 * book @ part.T
+            total += table.astype(np.float32)[code]
+        return total
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -107,48 +116,97 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(data, pa.binary())], ["vec_id", "digest", "vec"])
 
 
-def _compare(index: VectorIndex, cosine: float):
-    reach = np.sqrt(2 - 2 * cosine) + 1e-6
+def _blocks(sizes: dict[int, int], most: int) -> list[tuple[int, int]]:
+    """First and last list of each block; a list of more than ``most`` vectors has several blocks of its own."""
+    blocks, room = [], 0
+    for number, size in sorted(sizes.items()):
+        if size > most:
+            blocks += [(number, number)] * -(-size // most)
+            room = 0
+        elif size > room:
+            blocks.append((number, number))
+            room = most - size
+        else:
+            blocks[-1] = (blocks[-1][0], number)
+            room -= size
+    return blocks
+
 
+def _compare(index: VectorIndex, cosine: float, reach: float):
     def run(group: pa.Table) -> pa.Table:
-        number = group.column("list")[0].as_py()
         member = group.column("member").to_numpy()
-        ids, copies = group.column("vec_id").to_numpy(), group.column("copies").to_numpy()
+        ids, copies, lists = (group.column(c).to_numpy() for c in ("vec_id", "copies", "list"))
         x = _unit(_stack(group.column("vec")))
-        members, queries = np.flatnonzero(member), np.flatnonzero(~member)
-        counts, links = [], []
-        if len(members) and len(queries):
-            codes = np.stack([np.frombuffer(group.column("codes")[i].as_py(), np.uint8) for i in members.tolist()])
-            error = group.column("error").to_numpy()[members]
-            for low in range(0, len(queries), 512):
-                some = queries[low : low + 512]
-                a, b = np.nonzero(index.distances(x[some], number, codes) <= reach + error)
-                a, b = some[a], members[b]
-                near = np.concatenate([np.einsum("ij,ij->i", x[a[i : i + 65536]], x[b[i : i + 65536]]) for i in range(0, len(a), 65536)] or [np.empty(0)])
-                near = (near >= cosine) & (ids[a] != ids[b])
-                a, b = a[near], b[near]
-                found, place = np.unique(a, return_inverse=True)
-                counts += zip(ids[found].tolist(), np.bincount(place, copies[b], len(found)).astype(int).tolist(), strict=True)
-                links += _forest(ids, a, b)
-        rows = [(i, None, n) for i, n in counts] + [(i, j, None) for i, j in links]
-        return pa.table({name: pa.array([r[k] for r in rows], pa.int64()) for k, name in enumerate(("a", "b", "n"))})
+        codes = np.stack([np.frombuffer(c, np.uint8) for c in group.column("codes").to_pylist()])
+        # The distances are single precision, hence the margin.
+        limit = (reach + group.column("error").to_numpy()) ** 2 + 1e-4
+        within = group.column("low")[0] == group.column("high")[0]
+        members = np.flatnonzero(member)
+        members = members[np.argsort(lists[members], kind="stable")]
+        queries = members if within else np.flatnonzero(~member)
+        cuts = np.flatnonzero(np.diff(lists[members])) + 1
+        tiles = [own[i : i + TILE] for own in np.split(members, cuts) for i in range(0, len(own), TILE)] if len(queries) else []
+        others, links = np.zeros(len(x)), np.empty((2, 0), int)
+        for low in range(0, len(queries), TILE):
+            some = queries[low : low + TILE]
+            searched = index.searched(x[some], lists[some], reach)
+            found = [links]
+            for own in tiles:
+                number = lists[own[0]]
+                asked = some[searched[:, number]]
+                maybe = index.distances(x[asked], number, codes[own]) <= limit[own][:, None]
+                a, b = own[maybe.any(axis=1)], asked[maybe.any(axis=0)]
+                near = (x[a] @ x[b].T >= cosine) & (a[:, None] != b)
+                m, q = np.nonzero(near)
+                if not len(m):
+                    continue
+                others[b] += np.bincount(q, copies[a][m], len(b))
+                if not within:
+                    others[a] += np.bincount(m, copies[b][q], len(a))
+                # A query's first partner stands for the query, so that large groups leave few links.
+                first = near.argmax(axis=0)
+                pairs = np.unique(first[q] * len(a) + m)
+                found += [np.stack([a[first[q]], b[q]])[:, np.unique(q, return_index=True)[1]], a[np.stack([pairs // len(a), pairs % len(a)])]]
+            links = np.array(_forest(np.arange(len(x)), *np.concatenate(found, axis=1)), int).reshape(-1, 2).T
+        counted = np.flatnonzero(others)
+        none = [None] * max(len(counted), links.shape[1])
+        a = pa.array(np.concatenate([ids[counted], ids[links[0]]]))
+        b = pa.array([*none[: len(counted)], *ids[links[1]].tolist()], pa.int64())
+        n = pa.array([*others[counted].astype(int).tolist(), *none[: links.shape[1]]], pa.int64())
+        return pa.table({"a": a, "b": b, "n": n})
 
     return run
 
 
-def _searches(indexed: DataFrame) -> DataFrame:
-    """Members and queries of each list; parts of large lists meet in groups of their own."""
-    members = F.count(F.when(F.col("at") == 0, 1))
-    sizes = indexed.select(F.posexplode("lists").alias("at", "list")).groupBy("list").agg(members.alias("m"), F.count("*").alias("q"))
+def _pairs_of_blocks(indexed: DataFrame, index: VectorIndex, width: int, n: int, reach: float) -> DataFrame:
+    """Each vector once for every pair of blocks in which it is compared."""
     # At most MOST_LISTS rows.
-    parts = F.broadcast(sizes.select("list", *[F.ceil(F.col(c) / PART_ROWS).alias(c) for c in "mq"]).where("m > 0"))
-    part = F.xxhash64("vec_id")
-    slim = ["vec_id", "copies", "vec"]
-    spread = indexed.select(*slim, "codes", "error", F.col("lists")[0].alias("list")).join(parts, "list")
-    spread = spread.select("list", F.pmod(part, F.col("m")).alias("pm"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("q") - 1)).alias("pq"), F.lit(True).alias("member"), *slim, "codes", "error")
-    asked = indexed.select(*slim, F.explode("lists").alias("list")).join(parts, "list")
-    asked = asked.select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1)).alias("pm"), F.pmod(part, F.col("q")).alias("pq"), F.lit(False).alias("member"), *slim, F.lit(None).cast("binary").alias("codes"), F.lit(0.0).alias("error"))
-    return spread.union(asked)
+    sizes = {r["list"]: r["count"] for r in indexed.groupBy("list").count().collect()}
+    blocks = _blocks(sizes, max(1, min(BLOCK_BYTES // width, -(-n // LEAST_BLOCKS))))
+    first = {number: k for k, (low, high) in reversed(list(enumerate(blocks))) for number in range(low, high + 1)}
+    parts = {number: blocks.count((number, number)) or 1 for number in sizes}
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), TILE):
+                part = batch.slice(low, TILE)
+                lists = part.column(3).to_numpy()
+                searched = index.searched(_unit(_stack(part.column(2))), lists, reach)
+                asked = np.stack([searched[:, a : b + 1].any(axis=1) for a, b in blocks], axis=1)
+                own = [first[i] + k % parts[i] for i, k in zip(lists.tolist(), part.column(6).to_pylist(), strict=True)]
+                earlier = [np.flatnonzero(row[:k]).astype("int32") for row, k in zip(asked, own, strict=True)]
+                columns = [*part.columns[:6], pa.array(own, pa.int32()), pa.array(earlier, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:6], "block", "earlier"])
+
+    spread = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)).alias("spread")
+    placed = indexed.select("*", spread).mapInArrow(ask, f"{_INDEXED}, block int, earlier array<int>")
+
+    def pair(low, high, member: bool):
+        return F.struct(low.alias("low"), high.alias("high"), F.lit(member).alias("member"))
+
+    as_member = F.transform(F.sequence("block", F.lit(len(blocks) - 1)), lambda k: pair(F.col("block"), k, True))
+    as_query = F.transform("earlier", lambda k: pair(k, F.col("block"), False))
+    return placed.withColumn("pair", F.explode(F.concat(as_member, as_query))).select("pair.*", *indexed.columns)
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -181,13 +239,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
             for low in range(0, len(batch), 4096):
                 part = batch.slice(low, 4096)
                 x = _unit(_stack(part.column(2)))
-                lists = _nearest(x, index.centres, PROBES)
-                codes, error = index.encode(x, lists[:, 0])
-                columns = [*part.columns, pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error), pa.array(list(lists.astype("int32")), pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, ["vec_id", "copies", "vec", "codes", "error", "lists"])
+                lists = _nearest(x, index.centres)
+                codes, error = index.encode(x, lists)
+                columns = [*part.columns, pa.array(lists.astype("int32")), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error)]
+                yield pa.RecordBatch.from_arrays(columns, ["vec_id", "copies", "vec", "list", "codes", "error"])
 
     indexed = tables.write(unique.mapInArrow(place, _INDEXED), "indexed")
-    found = _searches(indexed).groupBy("list", "pm", "pq").applyInArrow(_compare(index, cosine), "a long, b long, n long")
+    reach = float(np.sqrt(2 - 2 * cosine)) + 1e-6
+    found = _pairs_of_blocks(indexed, index, width["width"], n, reach).groupBy("low", "high").applyInArrow(_compare(index, cosine, reach), "a long, b long, n long")
     found = tables.write(found, "links")
     groups = components(found.where("b is not null").select("a", "b"), tables).withColumnRenamed("node", "same_as")
     counts = found.where("n is not null").groupBy(F.col("a").alias("same_as")).agg(F.sum("n").alias("others"))

@@ -4,6 +4,7 @@ import json
 import zlib
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from biaslens.llm.archives import read_archives, write_archives
@@ -82,6 +83,18 @@ def test_vectors_match_brute_force(spark):
     assert all(got[i] == (0, i, True) for i in range(len(x), len(rows)))
 
 
+def test_no_link_is_lost_in_a_group_of_near_vectors_over_many_lists(spark):
+    rng = np.random.default_rng(4)
+    group = rng.normal(size=24) + 0.17 * rng.normal(size=(6_000, 24))
+    x = np.concatenate([group, rng.normal(size=(3_000, 24))])
+    got = near_vectors(spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": x.tolist()}))).toPandas().sort_values("vec_id")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    assert near.sum() > 10_000_000
+    assert got.n_links.tolist() == (near.sum(axis=1) - 1).tolist()
+    assert got.component_id[:6_000].nunique() < 100
+
+
 def test_token_files_round_trip(spark, tmp_path):
     ids = np.random.default_rng(3).integers(0, 1 << 32, 1000, dtype=np.uint32)
     assert unpack_block(pack_block(ids, zlib.compress), zlib.decompress).tolist() == ids.tolist()
