@@ -1,8 +1,11 @@
 """Licences in documents, recognised by their sentences.
 
-Texts are cut into sentences, whose normal form (lower-case letters and digits, single
-blanks) is looked up among known licence sentences.  The numbers of those found, in order,
-are then held against the rules: each rule is a run of numbers that names a licence.
+Texts are brought to a normal form (lower-case letters and digits, single blanks) in which
+ends of sentences stay marked.  A known sentence is found where it starts and ends at such
+marks; between its words there may be more of them, as line ends, colons and abbreviations
+look like ends too and differ with the layout of a notice.  The numbers of the sentences
+found, in order, are then held against the rules: each rule is a run of numbers that names a
+licence.
 """
 
 from __future__ import annotations
@@ -52,8 +55,10 @@ RULES = (
     ("Unlicense", (18,)),
 )
 
-# A sentence ends at its mark before white space, or at a line end before a capital, digit, bullet or blank line.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\s*\n\s*(?=[\p{Lu}\d*\-]|\n)"
+# A sentence ends at its mark before white space, or at a line end before a capital, digit, bullet, comment sign or blank line.
+SENTENCE_END = r"(?<=[.!?:;])\s+|\s*\n\s*(?=[\p{Lu}\d*#/\-]|\n)"
+# Before and after a known sentence: no further word of the same sentence.
+START, STOP = r"(?<![a-z0-9] ?)", r"(?! ?[a-z0-9])"
 
 
 def find_licenses(docs: DataFrame, sentences: dict[int, str] = SENTENCES, rules: tuple = RULES) -> DataFrame:
@@ -64,21 +69,29 @@ def find_licenses(docs: DataFrame, sentences: dict[int, str] = SENTENCES, rules:
     sentences stand before the first of them).  Documents without a known licence, null and empty
     texts have no row.  Rows that repeat a doc_id count as one document.
     """
-    known = docs.sparkSession.createDataFrame(list(sentences.items()), "number int, sentence string")
-    cut = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), SENTENCE_END)).alias("place", "sentence"))
-    normal = F.trim(F.regexp_replace(F.lower("sentence"), "[^a-z0-9]+", " "))
-    # The known sentences are a fixed table of a few kilobytes.
-    found = cut.select("doc_id", "place", normal.alias("sentence")).join(F.broadcast(known), "sentence")
-    per_doc = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "number"))).alias("found"))
+    # Ends of sentences become "|", those of the text itself another sign.
+    marked = F.regexp_replace(F.replace(F.col("text").cast("string"), F.lit("|"), F.lit("/")), SENTENCE_END, "|")
+    normal = F.regexp_replace(F.lower(marked), "[^a-z0-9|]+", " ")
+    patterns = {number: sentence.replace(" ", "[ |]+") for number, sentence in sentences.items()}
+    stating = docs.select("doc_id", normal.alias("text")).where(F.col("text").rlike(f"{START}(?:{'|'.join(patterns.values())}){STOP}"))
+    text = F.col("text")
+    # Longer sentences first, as they can begin with a shorter one.
+    for number in sorted(patterns, key=lambda n: -len(sentences[n])):
+        text = F.regexp_replace(text, f"{START}{patterns[number]}{STOP}", f"#{number}")
+    before = F.substring_index("text", "#", 1)
+    place = F.length(before) - F.length(F.replace(before, F.lit("|"), F.lit("")))
+    found = stating.select("doc_id", text.alias("text")).select("doc_id", place.alias("place"), F.regexp_extract_all("text", F.lit(r"#(\d+)")).alias("numbers"))
+    per_doc = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "numbers"))).alias("found"))
+    per_doc = per_doc.select("doc_id", F.flatten("found.numbers").alias("numbers"), F.col("found")[0]["place"].alias("first_sentence"))
     # Each number stands between two commas, so that a run never matches part of a number.
-    sequence = F.concat(F.lit(","), F.array_join(F.transform("found", lambda x: x["number"].cast("string")), ",,"), F.lit(","))
+    sequence = F.concat(F.lit(","), F.array_join("numbers", ",,"), F.lit(","))
     left, names = sequence, []
     for name, run in rules:
         pattern = F.lit("".join(f",{n}," for n in run))
         names.append(F.when(F.contains(left, pattern), F.lit(name)))
         left = F.replace(left, pattern, F.lit("|"))
     licenses = F.array_distinct(F.array_compact(F.array(*names)))
-    listed = per_doc.select("doc_id", licenses.alias("licenses"), F.size("found").alias("n_sentences"), F.col("found")[0]["place"].alias("first_sentence"))
+    listed = per_doc.select("doc_id", licenses.alias("licenses"), F.size("numbers").alias("n_sentences"), "first_sentence")
     return listed.where(F.size("licenses") > 0)
 
 

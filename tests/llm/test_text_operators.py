@@ -160,3 +160,74 @@ def test_licenses(spark):
     ]
     got = {r.doc_id: (r.licenses, r.first_sentence) for r in find_licenses(table(spark, texts)).collect()}
     assert got == {1: (["MIT"], 1), 2: (["Apache-2.0", "CC-BY-NC-4.0"], 0)}
+
+
+APACHE = """Copyright 2020 Some Author
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software"""
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>."""
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+You should have received a copy of the GNU General Public License along
+with this program; if not, write to the Free Software Foundation, Inc."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+MIT = """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = f"""{BSD_2}
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+UNLICENSE = "This is free and unencumbered software released into the public domain."
+
+
+def test_standard_notices_are_recognised_however_lines_break(spark):
+    notices = {
+        "Apache-2.0": (APACHE, 2), "GPL-3.0-or-later": (GPL_3, 2), "GPL-2.0-or-later": (GPL_2, 2), "MPL-2.0": (MPL, 1), "MIT": (MIT, 2),
+        "BSD-2-Clause": (BSD_2, 3), "BSD-3-Clause": (BSD_3, 4), "ISC": (ISC, 1), "Unlicense": (UNLICENSE, 1),
+    }
+    layouts = [lambda t: t, lambda t: "\n".join(t.split(" ")), *[lambda t, sign=sign: "\n".join(f"{sign} {line}" for line in t.split("\n")) for sign in ("#", " *", "//")]]
+    texts = [layout(text) for text, _ in notices.values() for layout in layouts]
+    wanted = [([name], n) for name, (_, n) in notices.items() for _ in layouts]
+    got = {r.doc_id: (r.licenses, r.n_sentences) for r in find_licenses(table(spark, texts)).collect()}
+    assert [got.get(i) for i in range(1, len(texts) + 1)] == wanted
