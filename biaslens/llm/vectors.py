@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -209,27 +210,8 @@ def _pairs_of_blocks(indexed: DataFrame, index: VectorIndex, width: int, n: int,
     return placed.withColumn("pair", F.explode(F.concat(as_member, as_query))).select("pair.*", *indexed.columns)
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
-    """Link vectors whose cosine is ``cosine`` or more.
-
-    Reads ``vec_id`` (long, unique) and ``embedding`` (array of numbers).  Returns ``vec_id``,
-    ``n_links`` (other vectors linked directly), ``component_id`` (the smallest vec_id that links
-    reach) and ``kept`` (it is that vector).  Vectors that are null, empty, zero or hold null or
-    non-finite numbers link with nothing, nor do those of another length than most.
-    """
-    spark = vectors.sparkSession
-    tables = StepTables(spark, "near-vectors")
-    raw = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    raw = tables.write(raw.mapInArrow(_digests, "vec_id long, digest binary, vec binary"), "vectors")
-    width = raw.where("vec is not null").groupBy(F.length("vec").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    usable = F.col("vec").isNotNull() & (F.length("vec") == (width["width"] if width else 0))
-    same = raw.where(usable).groupBy("digest").agg(F.min("vec_id").alias("same_as"), F.count("*").alias("copies"))
-    members = tables.write(raw.where(usable).join(same, "digest").select("vec_id", "same_as", "copies", F.when(F.col("vec_id") == F.col("same_as"), F.col("vec")).alias("vec")), "members")
-    unique = members.where("vec is not null").select("vec_id", "copies", "vec")
-    n = unique.count()
-    if not n:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-
+def _links(unique: DataFrame, width: int, n: int, cosine: float, tables: StepTables) -> DataFrame:
+    """Numbers of links and a spanning forest of ``n`` different vectors that take up ``width`` bytes each."""
     order = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
     sample = unique.where(order < int(1_000_000 * min(1.0, SAMPLE / n)) + 1).select("vec").orderBy("vec").toArrow()
     index = VectorIndex.fit(_unit(_stack(sample.column("vec"))), max(1, min(n // LIST_VECTORS, MOST_LISTS)))
@@ -246,13 +228,37 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     indexed = tables.write(unique.mapInArrow(place, _INDEXED), "indexed")
     reach = float(np.sqrt(2 - 2 * cosine)) + 1e-6
-    found = _pairs_of_blocks(indexed, index, width["width"], n, reach).groupBy("low", "high").applyInArrow(_compare(index, cosine, reach), "a long, b long, n long")
-    found = tables.write(found, "links")
+    found = _pairs_of_blocks(indexed, index, width, n, reach).groupBy("low", "high").applyInArrow(_compare(index, cosine, reach), "a long, b long, n long")
+    return tables.write(found, "links")
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
+    """Link vectors whose cosine is ``cosine`` or more.
+
+    Reads ``vec_id`` (long, unique) and ``embedding`` (array of numbers).  Returns ``vec_id``,
+    ``n_links`` (other vectors linked directly), ``component_id`` (the smallest vec_id that links
+    reach) and ``kept`` (it is that vector).  Vectors that are null, empty, zero or hold null or
+    non-finite numbers link with nothing; the others link with those of their own length.
+    """
+    spark = vectors.sparkSession
+    tables = StepTables(spark, "near-vectors")
+    raw = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    raw = tables.write(raw.mapInArrow(_digests, "vec_id long, digest binary, vec binary"), "vectors")
+    usable = F.col("vec").isNotNull()
+    same = raw.where(usable).groupBy("digest").agg(F.min("vec_id").alias("same_as"), F.count("*").alias("copies"))
+    members = tables.write(raw.where(usable).join(same, "digest").select("vec_id", "same_as", "copies", F.when(F.col("vec_id") == F.col("same_as"), F.col("vec")).alias("vec")), "members")
+    unique = members.where("vec is not null").select("vec_id", "copies", "vec")
+    # One row per length of vectors, of which a table has few.
+    widths = [tuple(row) for row in unique.groupBy(F.length("vec").alias("width")).count().orderBy("width").collect()]
+    if not widths:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+
+    found = reduce(DataFrame.union, [_links(unique.where(F.length("vec") == width), width, count, cosine, tables) for width, count in widths])
     groups = components(found.where("b is not null").select("a", "b"), tables).withColumnRenamed("node", "same_as")
     counts = found.where("n is not null").groupBy(F.col("a").alias("same_as")).agg(F.sum("n").alias("others"))
     linked = members.drop("vec").join(counts, "same_as", "left").join(groups, "same_as", "left")
     linked = linked.select("vec_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "same_as").alias("component_id"))
-    alone = raw.where(~F.coalesce(usable, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    alone = raw.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 

@@ -95,6 +95,12 @@ def test_no_link_is_lost_in_a_group_of_near_vectors_over_many_lists(spark):
     assert got.component_id[:6_000].nunique() < 100
 
 
+def test_vectors_link_within_each_length(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.1]), (6, [2.0, 0.0]), (7, [1.0, 0.0]), (8, [3.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 3, 4), (5, 3, 4), (6, 3, 4), (7, 3, 4), (8, 0, 8)]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     ids = np.random.default_rng(3).integers(0, 1 << 32, 1000, dtype=np.uint32)
     assert unpack_block(pack_block(ids, zlib.compress), zlib.decompress).tolist() == ids.tolist()
