@@ -58,10 +58,13 @@ def _groups(words: DataFrame) -> DataFrame:
     half = F.floor(length / 2).cast("int")
     key = F.when(F.col("side") == 0, F.substring("word", F.lit(1), half)).otherwise(F.right("word", length - half))
     sizes = placed.groupBy("length").agg(F.ceil(F.count("*") / 2 * (length + 1) / GROUP_LETTERS).alias("buckets"))
-    placed = placed.join(sizes, "length").withColumn("bucket", F.pmod(F.xxhash64(key), F.col("buckets"))).drop("buckets")
+    # Few words are long: k lengths take k * k / 2 letters, so this table is small.
+    placed = placed.join(F.broadcast(sizes), "length").withColumn("bucket", F.pmod(F.xxhash64(key), F.col("buckets"))).drop("buckets")
     group = ["length", "side", "bucket"]
     blocks = placed.groupBy(*group).agg(F.ceil(F.count("*") * (length + 1) / BLOCK_LETTERS).cast("int").alias("blocks"))
-    placed = placed.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("word", F.lit(1)), F.col("blocks")).cast("int"))
+    # A group of several blocks has at least BLOCK_LETTERS letters, so there are few.
+    placed = placed.join(F.broadcast(blocks.where("blocks > 1")), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("word", F.lit(1)), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return placed.select("word", "n", *group, "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
 
