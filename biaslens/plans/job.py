@@ -174,6 +174,23 @@ class RatingsJob:
             self._models[key] = model
         return model
 
+    def fitted(self, name: str, build):
+        """The learned model ``name``, built once per job."""
+        key = ("learned", name)
+        with self._lock:
+            if key not in self._models:
+                self._models[key] = build()
+            return self._models[key]
+
+    def store(self, name: str, key: tuple = ()):
+        """A function that writes a part of ``name`` and returns it with its row count."""
+
+        def write(df: DataFrame, part: str) -> tuple[DataFrame, int]:
+            written = self.ws.write(df, f"{name}_{part}", (self.tag, *key))
+            return written.df, written.rows
+
+        return write
+
     def final_model(self, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA) -> fx.Model:
         """Movie, user, age and genre effects on the whole development set; genre is fitted, not added."""
         return self.model("final", [fx.MOVIE, fx.USER, fx.AGE, fx.GENRE_UNUSED], [mu], [lam], on="development")
