@@ -99,6 +99,8 @@ class VectorIndex:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    # A power of two brings the largest value near 1, so that no square overflows or vanishes.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 

@@ -69,9 +69,13 @@ def test_vectors_match_brute_force(spark):
     centres = rng.normal(size=(60, 16))
     x = np.concatenate([centres[rng.integers(0, 60, 500)] + 0.12 * rng.normal(size=(500, 16)), np.repeat(centres[:1], 40, axis=0)])
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0]]
+    # Very short and very long vectors count like others.
+    x[:20] *= 1e-200
+    x[20:40] *= 1e200
     rows = [(i, v) for i, v in enumerate([*x.tolist(), *odd])]
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
-    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    unit = x / np.abs(x).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
     np.fill_diagonal(near, False)
     group = np.arange(len(x))
