@@ -101,7 +101,12 @@ def _finder(rules: tuple[SecretRule, ...]):
                     last = _longest(rows, dead, text, start)
                     if last - (_longest(*lead, text, start) if lead else start) >= rule.least:
                         found.append((start, number, last))
-            places = {at: len(text[:at].decode("utf-8", "replace")) for x in found for at in (x[0], x[2])}
+            # Code points before each end of a span, counted in one pass.
+            places, point, last = {}, 0, 0
+            for at in sorted({at for x in found for at in (x[0], x[2])}):
+                point += len(text[last:at].decode("utf-8", "replace"))
+                places[at] = point
+                last = at
             return [{"kind": rules[n].kind, "start": places[a], "end": places[b]} for a, n, b in sorted(found)]
 
         for batch in batches:
