@@ -55,8 +55,10 @@ RULES = (
     ("Unlicense", (18,)),
 )
 
-# A sentence ends at its mark before white space, or at a line end before a capital, digit, bullet, comment sign or blank line.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\s*\n\s*(?=[\p{Lu}\d*#/\-]|\n)"
+# White space is shortened first, so that long runs of it cost no more than other text.
+BLANKS, BLANK_LINES = r"[^\S\n]++", r" ?\n(?: ?\n)++ ?"
+# A sentence ends at its mark before white space, at a blank line, or at a line end before a capital, digit, bullet or comment sign.
+SENTENCE_END = r"(?<=[.!?:;])[ \n]+|\n\n| ?\n ?(?=[\p{Lu}\d*#/\-])"
 # Before and after a known sentence: no further word of the same sentence.
 START, STOP = r"(?<![a-z0-9] ?)", r"(?! ?[a-z0-9])"
 
@@ -70,7 +72,8 @@ def find_licenses(docs: DataFrame, sentences: dict[int, str] = SENTENCES, rules:
     texts have no row.  Rows that repeat a doc_id count as one document.
     """
     # Ends of sentences become "|", those of the text itself another sign.
-    marked = F.regexp_replace(F.replace(F.col("text").cast("string"), F.lit("|"), F.lit("/")), SENTENCE_END, "|")
+    lines = F.regexp_replace(F.regexp_replace(F.replace(F.col("text").cast("string"), F.lit("|"), F.lit("/")), BLANKS, " "), BLANK_LINES, "\n\n")
+    marked = F.regexp_replace(lines, SENTENCE_END, "|")
     normal = F.regexp_replace(F.lower(marked), "[^a-z0-9|]+", " ")
     patterns = {number: sentence.replace(" ", "[ |]+") for number, sentence in sentences.items()}
     stating = docs.select("doc_id", normal.alias("text")).where(F.col("text").rlike(f"{START}(?:{'|'.join(patterns.values())}){STOP}"))
