@@ -71,18 +71,38 @@ class _Block:
     """Some benchmark items, ready for look-ups by seed."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
+        # Items shorter than a seed, by their length: the hash of all their words, and whose it is.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item_id, words in items:
+            if len(words) < SEED_WORDS:
+                self.short.setdefault(len(words), {}).setdefault(int(shingles(words, len(words))[0]), []).append(item_id)
+        items = [(i, words) for i, words in items if len(words) >= SEED_WORDS]
         self.ids = [i for i, _ in items]
         self.lengths = [len(words) for _, words in items]
         seeds = [shingles(words, SEED_WORDS) for _, words in items]
-        self.seeds = np.concatenate(seeds)
+        self.seeds = np.concatenate([np.empty(0, np.uint64), *seeds])
         self.item = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
-        self.place = np.concatenate([np.arange(len(s)) for s in seeds])
+        self.place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(s)) for s in seeds)])
         order = np.argsort(self.seeds, kind="stable")
         self.seeds, self.item, self.place = self.seeds[order], self.item[order], self.place[order]
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.maybe[self.seeds >> np.uint64(64 - _FILTER_BITS)] = True
 
+    def _short_items(self, words: np.ndarray) -> list[dict]:
+        """Items of fewer words than a seed, which must occur whole."""
+        out = []
+        for length, items in self.short.items():
+            if len(words) >= length:
+                runs = shingles(words, length)
+                for at in np.flatnonzero(np.isin(runs, np.fromiter(items, np.uint64, len(items)))).tolist():
+                    out += [{"item_id": i, "coverage": 1.0, "n_tiles": 1, "start": at} for i in items[int(runs[at])]]
+        # The first place of each item.
+        return list({x["item_id"]: x for x in reversed(out)}.values())
+
     def overlaps(self, words: np.ndarray, coverage: float) -> list[dict]:
+        return self._short_items(words) + self._long_items(words, coverage)
+
+    def _long_items(self, words: np.ndarray, coverage: float) -> list[dict]:
         found = shingles(words, SEED_WORDS)
         places = np.flatnonzero(self.maybe[found >> np.uint64(64 - _FILTER_BITS)])
         first = np.searchsorted(self.seeds, found[places])
@@ -139,7 +159,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
 
     Returns ``doc_id``, ``item_id``, ``coverage``, the number of tiles ``n_tiles`` and ``start``, the
     number of words before the first tile.  Case and white space do not matter.  Null and empty
-    texts hold nothing.  An item shorter than a seed is found only in a text that is nothing else.
+    texts hold nothing.  An item shorter than a seed is found where all its words stand in a row.
     Repeated rows of documents or items give repeated pairs.
     """
     parts = [

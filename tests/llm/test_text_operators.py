@@ -1,6 +1,7 @@
 """Text operators against brute force, on small rows made up for the tests."""
 
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,10 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     ]
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (None, item)], "item_id long, text string")
     docs = table(spark, texts)
+    short = [(5, " ".join(first[3:6]).upper()), (6, first[0]), (7, " ".join([first[5], first[3]]))]
+    found = {(r.doc_id, r.item_id, r.start) for r in benchmark_overlaps(docs, spark.createDataFrame(short, "item_id long, text string")).collect()}
+    assert {x for x in found if x[1] == 5} == {(1, 5, 323), (2, 5, 103), (3, 5, 3)}
+    assert {d for d, i, _ in found if i == 6} >= {1, 2, 3} and not any(i == 7 for _, i, _ in found)
     found = {(r.doc_id, r.item_id, round(r.coverage, 2)) for r in benchmark_overlaps(docs, benchmark).collect()}
     assert found == {(1, 1, 1.0), (3, 1, 1.0)}
     kept = without_benchmark(docs, benchmark)
@@ -148,6 +153,17 @@ def test_url_rules(spark):
     assert got == cases
 
 
+def test_long_texts_take_seconds(spark):
+    # Blanks, blank lines and credentials made up for the test.
+    spaces = ["x" + " " * 1_000_000 + "y", "x" + " \n" * 500_000 + "y", "x" + "\n" * 1_000_000 + "Released under the MIT license.", "x. " * 300_000]
+    texts = ["".join(f"é token=abcdef{i} " for i in range(100_000))]
+    start = time.monotonic()
+    assert [r.licenses for r in find_licenses(table(spark, spaces)).collect()] == [["MIT"]]
+    spans = find_secrets(table(spark, texts)).first().spans
+    assert len(spans) == 100_000 and texts[0][spans[-1].start : spans[-1].end] == "token=abcdef99999"
+    assert time.monotonic() - start < 60
+
+
 def test_licenses(spark):
     full = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software\nand associated documentation files"
     texts = [
