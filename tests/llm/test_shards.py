@@ -35,7 +35,7 @@ def test_repeated_rows_and_no_rows(spark):
     assert sharded_records(docs.limit(0), 3, fresh_folder(spark, "map")).count() == 0
 
 
-def test_rebalancing_moves_few_slots_and_keeps_versions(spark):
+def test_rebalancing_moves_few_bytes_and_keeps_versions(spark):
     docs = spark.range(20_000).selectExpr("id as doc_id", "repeat('w', cast(id % 50 as int)) as text")
     sizes = slot_sizes(record_slots(docs)).cache()
     folder = fresh_folder(spark, "map")
@@ -43,8 +43,11 @@ def test_rebalancing_moves_few_slots_and_keeps_versions(spark):
     same = {r.slot: r.shard for r in rebalance(sizes, 8, folder).collect()}
     assert same == first
     grown = {r.slot: r.shard for r in rebalance(sizes, 9, folder).collect()}
-    moved = [s for s in first if grown[s] != first[s]]
-    assert len(moved) < 0.2 * len(first) and sum(grown[s] == 8 for s in moved) > 0.8 * len(moved)
+    # The new shard needs a ninth of all bytes; hardly more than that may move.
+    size = {r.slot: r.bytes for r in sizes.collect()}
+    moved = {s: size[s] for s in first if grown[s] != first[s]}
+    assert sum(moved.values()) < 0.13 * sum(size.values())
+    assert sum(n for s, n in moved.items() if grown[s] == 8) > 0.8 * sum(moved.values())
     current, version = latest_map(spark, folder)
     assert version == 3
     loads = _loads(sizes, balanced_map(sizes, 4, current))
