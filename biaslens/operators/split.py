@@ -22,6 +22,10 @@ row by comparing it with that row:
 4. When the cut falls inside a group of copies, the copies are told apart by the
    persistent row id: first by the partition part of the id, then by rank inside
    one input partition, so no task ever holds more than one input partition.
+
+The first ``PREFIX_HEX`` hex digits of the hash decide for nearly every row.  A table that
+keeps them as a column (``hash_prefix``) is hashed once; the full hash is then computed
+only for rows that agree with the cut in these digits.
 """
 
 from __future__ import annotations
@@ -39,6 +43,8 @@ KEY_COLS = ("userId", "movieId", "timestamp")
 TIE_COLS = ("rating",)
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 ROW_ID = "rid"
+# Hex digits of the hash that a table may keep as an integer.
+PREFIX_HEX = 7
 # monotonically_increasing_id keeps the partition index above this bit.
 PARTITION_SHIFT = 33
 MAX_LONG = 2**63 - 1
@@ -54,6 +60,11 @@ def hash_key(seed: str, key_cols=KEY_COLS) -> Column:
     return F.md5(F.concat_ws(":", *parts))
 
 
+def hash_prefix(seed: str, key_cols=KEY_COLS) -> Column:
+    """The first ``PREFIX_HEX`` hex digits of a row's hash as an integer."""
+    return F.conv(F.substring(hash_key(seed, key_cols), 1, PREFIX_HEX), 16, 10).cast("int")
+
+
 def cut_points_from_counts(value_counts: DataFrame, value_col: str, count_col: str) -> list[float]:
     """Exact linearly interpolated quartile cut points, deduplicated, without the ends."""
     row = value_counts.agg(
@@ -117,23 +128,25 @@ def _find_cut(counts: DataFrame, group: str, order: list[str], need: dict[int, i
 
 def bucket_digits(rows: int) -> int:
     """Hex digits of the hash prefix that give about ``sqrt(rows)`` buckets (1 to 7)."""
-    return max(1, min(7, round(math.log(max(rows, 1)) / (2 * math.log(16)))))
+    return max(1, min(PREFIX_HEX, round(math.log(max(rows, 1)) / (2 * math.log(16)))))
 
 
 def plan_draw(df: DataFrame, p: float, seed: str, value_col: str = "rating", key_cols=KEY_COLS,
               row_id: str = ROW_ID, prefix_hex: int | None = None, counts_store=None, tie_cols=TIE_COLS,
-              rows: int | None = None) -> DrawPlan:
+              rows: int | None = None, prefix: Column | None = None) -> DrawPlan:
     """Decide a stratified draw of fraction ``p``; see the module docstring for the method.
 
     ``counts_store`` may write the (value, bucket) count table so it is computed once.
     ``rows`` (the row count of ``df``, counted when not given) sizes the hash buckets
     unless ``prefix_hex`` fixes them; the draw is the same for any bucket size.
+    ``prefix`` is the column that keeps ``hash_prefix``, if the table has one.
     """
     if prefix_hex is None:
         prefix_hex = bucket_digits(df.count() if rows is None else rows)
     h = hash_key(seed, key_cols)
     order_cols = list(dict.fromkeys(list(key_cols) + list(tie_cols)))
-    bucket = F.conv(F.substring(h, 1, prefix_hex), 16, 10).cast("long")
+    prefix = hash_prefix(seed, key_cols) if prefix is None else prefix
+    bucket = F.shiftright(prefix, 4 * (PREFIX_HEX - prefix_hex)).cast("long")
     counts = df.groupBy(F.col(value_col).alias("v"), bucket.alias("b")).agg(F.count(F.lit(1)).alias("cnt"))
     if counts_store is not None:
         counts = counts_store(counts)
@@ -188,8 +201,8 @@ def plan_draw(df: DataFrame, p: float, seed: str, value_col: str = "rating", key
 
 
 def drawn_flag(plan: DrawPlan, seed: str, value_col: str = "rating", key_cols=KEY_COLS, row_id: str = ROW_ID,
-               tie_cols=TIE_COLS) -> Column:
-    """Boolean column: is the row drawn under ``plan``."""
+               tie_cols=TIE_COLS, prefix: Column | None = None) -> Column:
+    """Boolean column: is the row drawn under ``plan``; ``prefix`` as for ``plan_draw``."""
     stratum = stratum_of(F.col(value_col), plan.cuts)
     order_cols = list(dict.fromkeys(list(key_cols) + list(tie_cols)))
     cols = [hash_key(seed, key_cols)] + [F.col(c) for c in order_cols] + [F.col(row_id)]
@@ -201,6 +214,9 @@ def drawn_flag(plan: DrawPlan, seed: str, value_col: str = "rating", key_cols=KE
             this = F.lit(True)
         else:
             this = _key_le(cols, t)
+            if prefix is not None:
+                cut = F.lit(int(t[0][:PREFIX_HEX], 16))
+                this = F.when(prefix < cut, True).when(prefix > cut, False).otherwise(this)
         expr = F.when(stratum == s, this).otherwise(expr)
     return expr
 

@@ -51,37 +51,37 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFram
     )
 
 
+def _user_means(job: RatingsJob):
+    """Mean ``m`` and number ``n`` of each user's train ratings; written, as a histogram reads them several times."""
+    return job.ws.table("train_user_means", (job.tag,),
+                        lambda: job.train.groupBy("userId").agg(F.avg("rating").alias("m"), F.count("*").alias("n")))
+
+
 def user_mean_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
     """Histogram of per-user mean train ratings; empty when there are fewer than 100 users.
 
     The threshold counts users, not ratings per user, as in the original analysis.
     """
-    job = RatingsJob.for_folder(spark, folder)
-    means = job.train.groupBy("userId").agg(F.avg("rating").alias("m"))
-    n_users = means.count()
-    if n_users < MIN_USERS:
+    means = _user_means(RatingsJob.for_folder(spark, folder))
+    if means.rows < MIN_USERS:
         return spark.createDataFrame([], HISTOGRAM_SCHEMA)
-    return equal_width_histogram(means, "m", bins)
+    return equal_width_histogram(means.df, "m", bins)
 
 
 def active_user_mean_histogram(spark: SparkSession, folder: str, bins: int = 30,
                                min_ratings: int = MIN_USER_RATINGS) -> DataFrame:
     """Histogram of mean train ratings of users with at least ``min_ratings`` train ratings."""
-    job = RatingsJob.for_folder(spark, folder)
-    means = (
-        job.train.groupBy("userId")
-        .agg(F.avg("rating").alias("m"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_ratings)
-    )
-    return equal_width_histogram(means, "m", bins)
+    means = _user_means(RatingsJob.for_folder(spark, folder)).df
+    return equal_width_histogram(means.where(F.col("n") >= min_ratings), "m", bins)
 
 
 def movie_effect_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Histogram of unpenalised movie effects (mean of rating minus the train mean per movie)."""
     job = RatingsJob.for_folder(spark, folder)
     mu = job.mean_train
-    effects = job.train.groupBy("movieId").agg(F.avg(F.col("rating") - F.lit(mu)).alias("b"))
-    return equal_width_histogram(effects, "b", bins)
+    effects = job.ws.table("train_movie_means", (job.tag,),
+                           lambda: job.train.groupBy("movieId").agg(F.avg(F.col("rating") - F.lit(mu)).alias("b")))
+    return equal_width_histogram(effects.df, "b", bins)
 
 
 def kernel_density(values: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataFrame:

@@ -35,6 +35,10 @@ INNER_P = 0.2
 FINAL_MU = 3.712482
 FINAL_LAMBDA = 4.75
 
+# Columns of the written tables that keep the leading digits of the splits' hashes.
+OUTER_HASH = "outer_hash"
+INNER_HASH = "inner_hash"
+
 RATED_COLUMNS = ["userId", "movieId", "rating", "timestamp", "title", "genres"]
 
 _JOBS: dict[tuple, RatingsJob] = {}
@@ -78,7 +82,7 @@ class RatingsJob:
 
     @cached_property
     def rated(self):
-        """Valid ratings joined to their movie's listing, with Age and a stable row id; written."""
+        """Valid ratings joined to their movie's listing, with Age, the splits' hashes and a stable row id; written."""
 
         def build():
             valid = cat.valid_ratings(self.ratings_in)
@@ -90,21 +94,22 @@ class RatingsJob:
                 "left",
                 rows=lst.rows,
             )
-            return sp.with_row_id(joined.select(*RATED_COLUMNS, "Age"))
+            hashes = [sp.hash_prefix(OUTER_SEED).alias(OUTER_HASH), sp.hash_prefix(INNER_SEED).alias(INNER_HASH)]
+            return sp.with_row_id(joined.select(*RATED_COLUMNS, "Age", *hashes))
 
         return self._table("rated", build)
 
     @cached_property
     def outer_plan(self) -> sp.DrawPlan:
         return sp.plan_draw(self.rated.df, OUTER_P, OUTER_SEED, counts_store=self._counts_store("outer_counts"),
-                            rows=self.rated.rows)
+                            rows=self.rated.rows, prefix=F.col(OUTER_HASH))
 
     @cached_property
     def outer(self):
         """Rated rows labelled ``development`` or ``validation`` (cold drawn rows return); written."""
-        flag = sp.drawn_flag(self.outer_plan, OUTER_SEED)
+        flag = sp.drawn_flag(self.outer_plan, OUTER_SEED, prefix=F.col(OUTER_HASH))
         keys = self._keys_store("outer")
-        return self._table("outer_split", lambda: sp.label_return_cold(self.rated.df, flag, keys),
+        return self._table("outer_split", lambda: sp.label_return_cold(self.rated.df, flag, keys).drop(OUTER_HASH),
                            partition_by=["set"])
 
     @property
@@ -118,15 +123,16 @@ class RatingsJob:
     @cached_property
     def inner_plan(self) -> sp.DrawPlan:
         dev = self.development.drop("set", "returned")
-        return sp.plan_draw(dev, INNER_P, INNER_SEED, counts_store=self._counts_store("inner_counts"))
+        return sp.plan_draw(dev, INNER_P, INNER_SEED, counts_store=self._counts_store("inner_counts"), prefix=F.col(INNER_HASH))
 
     @cached_property
     def inner(self):
         """Development rows labelled ``train``, ``test`` or ``dropped``; written."""
-        flag = sp.drawn_flag(self.inner_plan, INNER_SEED)
+        flag = sp.drawn_flag(self.inner_plan, INNER_SEED, prefix=F.col(INNER_HASH))
         dev = self.development.drop("set", "returned")
         keys = self._keys_store("inner")
-        return self._table("inner_split", lambda: sp.label_drop_cold(dev, flag, keys), partition_by=["set"])
+        return self._table("inner_split", lambda: sp.label_drop_cold(dev, flag, keys).drop(INNER_HASH),
+                           partition_by=["set"])
 
     @property
     def train(self) -> DataFrame:
