@@ -170,10 +170,8 @@ def final_validation(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam
     return job.ws.table("final_validation_score", (job.tag, mu, lam), lambda: out).df
 
 
-def final_model_effects(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA) -> DataFrame:
-    """All effect tables of the final model as one table keyed by (effect, id, genres)."""
-    job = RatingsJob.for_folder(spark, folder)
-    model = job.final_model(mu, lam)
+def effects_table(model: fx.Model) -> DataFrame:
+    """All effects of a model with one grid point as one table keyed by (effect, id, genres)."""
     parts = []
     for t in model.tables:
         key = F.col(t.effect.key)
@@ -193,7 +191,13 @@ def final_model_effects(spark: SparkSession, folder: str, mu: float = FINAL_MU,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return job.ws.table("final_model_effects", (job.tag, mu, lam), lambda: out).df
+    return out
+
+
+def final_model_effects(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA) -> DataFrame:
+    """All effect tables of the final model as one table keyed by (effect, id, genres)."""
+    job = RatingsJob.for_folder(spark, folder)
+    return job.ws.table("final_model_effects", (job.tag, mu, lam), lambda: effects_table(job.final_model(mu, lam))).df
 
 
 def predict_ratings(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from biaslens.functions.columns import movie_age, release_year
 from biaslens.operators import catalog as cat
+from biaslens.operators import effects as fx
 from biaslens.operators.joins import lookup
+from biaslens.operators.recommend import global_rank
 from biaslens.plans import drops
 from biaslens.plans.job import FINAL_LAMBDA, FINAL_MU, RatingsJob
-from biaslens.plans.models import final_model_effects
+from biaslens.plans.models import effects_table, final_model_effects
 from biaslens.sources import tables
 from biaslens.workspace import Workspace, input_version
 
@@ -71,6 +74,52 @@ def fold_in_dropped_ratings(spark: SparkSession, folder: str, mu: float = FINAL_
     return new
 
 
+# One in so many of the new ratings, the newest ones, decides between the models.
+HELD_BACK = 5
+
+
+def _known_part_score(model: fx.Model, rows: DataFrame) -> DataFrame:
+    """Score all ``rows``, an effect that the model lacks counting as 0: ``n_held``, ``n_cold`` and ``rmse``."""
+    rows = rows.select("userId", "movieId", "Age", (F.col("rating") - F.lit(model.mus[0])).alias("left"), F.lit(False).alias("cold"))
+    for t in model.tables:
+        if t.effect.added:
+            known = lookup(rows, t.df.select(t.effect.key, "v0"), [t.effect.key], null_safe=t.effect.null_safe, rows=t.rows)
+            cold = F.col("cold") if t.effect.null_safe else F.col("cold") | F.col("v0").isNull()
+            rows = known.select("userId", "movieId", "Age", (F.col("left") - F.coalesce("v0", F.lit(0.0))).alias("left"), cold.alias("cold"))
+    return rows.agg(F.count("*").alias("n_held"), F.count_if("cold").alias("n_cold"), F.sqrt(F.avg(F.col("left") ** 2)).alias("rmse"))
+
+
+def replace_model_check(spark: SparkSession, folder: str, mu: float = FINAL_MU, lam: float = FINAL_LAMBDA) -> DataFrame:
+    """Whether a model refitted with the dropped ratings beats the published one on the newest of them.
+
+    The newest fifth of the new ratings is held back from both models.  The refitted model is
+    chosen only if its error is lower; the effects of the chosen one are written (``chosen_effects``).
+    """
+    job = RatingsJob.for_folder(spark, folder)
+    key = (drops._tag(folder), mu, lam)
+    store = job.store("replacement", key)
+    year = release_year("title")
+    listings, n_movies = store(drops.upsert_movie_catalog(spark, folder).select("movieId", "genres", movie_age(year).alias("Age")), "listings")
+    new = drops.append_rating_drops(spark, folder).where("line_id is not null").drop("line_id")
+    order = [F.asc(c) for c in ("timestamp", "userId", "movieId", "rating")]
+    placed = global_rank(lookup(new, listings, ["movieId"], rows=n_movies), order, lambda df, part: store(df, part)[0], "new_ratings", "place")
+    placed, n = store(placed, "placed")
+    trained = n - -(-n // HELD_BACK)
+    held = placed.where(F.col("place") > trained)
+    published = job.final_model(mu, lam)
+    columns = ["userId", "movieId", "Age", "genres", "rating"]
+    rows = job.development.select(*columns).union(placed.where(F.col("place") <= trained).select(*columns))
+    refitted = fx.fit(rows, [t.effect for t in published.tables], [mu], [lam], store)
+    old, better = (_known_part_score(model, held).first() for model in (published, refitted))
+    replace = old.rmse is not None and better.rmse < old.rmse
+    job.ws.table("chosen_effects", key, lambda: effects_table(refitted if replace else published))
+    n_old = job.development.count()
+    return spark.createDataFrame(
+        [("published", n_old, *old, not replace), ("refitted", n_old + trained, *better, replace)],
+        "model string, n_train long, n_held long, n_cold long, rmse double, chosen boolean",
+    )
+
+
 def drop_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per dropped file the numbers of valid, invalid and repeated lines."""
     kinds = (

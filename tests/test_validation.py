@@ -62,6 +62,53 @@ def test_walking_forward_equals_separate_fits(spark, name):
         assert np.allclose([got.rmse[y], got.rmse_mean[y]], [math.sqrt(own.mean()), math.sqrt(mean.mean())], rtol=1e-9)
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_the_learning_curve_equals_separate_fits(spark, name):
+    folder = data_folder(name)
+    rows = RatingsJob.for_folder(spark, folder).inner.df.select("userId", "movieId", "rating", "timestamp", "Age", "set").toPandas()
+    rows["Age"] = rows.Age.astype("float64").fillna(-1)
+    part = np.array([int(hashlib.md5(f"1:curve:{u}:{m}:{t}".encode()).hexdigest()[:8], 16) % 10 for u, m, t in zip(rows.userId, rows.movieId, rows.timestamp)])
+    test = rows[rows.set == "test"]
+    got = validation.learning_curve(spark, folder).toPandas().set_index("step")
+    assert list(got.index) == list(range(1, 11))
+    for step in got.index:
+        train = rows[(rows.set == "train") & (part < step)]
+        left, pred = train.rating - train.rating.mean(), pd.Series(train.rating.mean(), test.index)
+        for key in ("movieId", "userId", "Age"):
+            groups = left.groupby(train[key])
+            effect = groups.sum() / (groups.count() + 4.75)
+            left, pred = left - train[key].map(effect), pred + test[key].map(effect).fillna(0)
+        cold = ~(test.movieId.isin(train.movieId) & test.userId.isin(train.userId))
+        assert (got.n_train[step], got.n_cold[step]) == (len(train), cold.sum())
+        assert math.isclose(got.rmse[step], math.sqrt(((test.rating - pred) ** 2).mean()), rel_tol=1e-9)
+    assert math.isclose(got.rmse[10], models.model_genre(spark, folder).first().rmse, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_the_refitted_model_is_compared_on_the_newest_ratings(spark, name):
+    folder = data_folder(name)
+    old = _rows(spark, folder)
+    new = drops.append_rating_drops(spark, folder).where("line_id is not null").toPandas().sort_values(["timestamp", "userId", "movieId", "rating"])
+    titles = drops.upsert_movie_catalog(spark, folder).toPandas().set_index("movieId").title
+    year = new.movieId.map(titles).astype("string").str.extract(r"(?s)([0-9]{4}).\Z")[0].astype("float64")
+    new["Age"] = (2020 - year).fillna(-1)
+    held = math.ceil(len(new) / 5)
+    test = new[len(new) - held :]
+    want = {}
+    for model, train in (("published", old), ("refitted", pd.concat([old, new[: len(new) - held]], ignore_index=True))):
+        left, pred = train.rating - FINAL_MU, pd.Series(FINAL_MU, test.index)
+        for key in ("movieId", "userId", "Age"):
+            groups = left.groupby(train[key])
+            effect = groups.sum() / (groups.count() + FINAL_LAMBDA)
+            left, pred = left - train[key].map(effect), pred + test[key].map(effect).fillna(0)
+        cold = ~(test.movieId.isin(train.movieId) & test.userId.isin(train.userId))
+        want[model] = (len(train), held, cold.sum(), math.sqrt(((test.rating - pred) ** 2).mean()))
+    got = {r.model: r for r in refresh.replace_model_check(spark, folder).collect()}
+    for model, (n_train, n_held, n_cold, rmse) in want.items():
+        assert tuple(got[model])[1:4] == (n_train, n_held, n_cold) and math.isclose(got[model].rmse, rmse, rel_tol=1e-9)
+        assert got[model].chosen == (model == min(want, key=lambda m: want[m][3]))
+
+
 def test_gains_of_a_small_table(spark):
     rows = [(1, 4.0, 1.0), (1, 1.0, 1.0), (2, 0.0, 1.0), (3, 2.0, 1.0)]
     got = validation._gains(spark.createDataFrame(rows, "userId long, e0 double, e1 double"), ["a", "b"]).first()
