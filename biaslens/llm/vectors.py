@@ -29,8 +29,9 @@ from biaslens.llm.components import components
 from biaslens.llm.near_duplicates import _forest
 from biaslens.llm.tables import StepTables
 
-# Vectors that the index is fitted on, at most about this many.
+# Vectors that the index is fitted on, at most about this many, and fewer if they take up more bytes.
 SAMPLE = 50_000
+SAMPLE_BYTES = 64_000_000
 LIST_VECTORS = 250
 MOST_LISTS = 4_096
 SUBSPACES = 8
@@ -40,19 +41,24 @@ BLOCK_BYTES = 16_000_000
 LEAST_BLOCKS = 8
 # Rows and columns of the matrices in which a task compares vectors.
 TILE = 2_048
+# Distances between vectors and centres that are held at once.
+DISTANCES = 1 << 20
 
 _INDEXED = "vec_id long, copies long, vec binary, list int, codes binary, error double"
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres**2).sum(axis=1) - 2 * x @ centres.T).argmin(axis=1)
+    """The nearest centre of each vector; the memory does not grow with their numbers."""
+    squares, step = (centres**2).sum(axis=1), max(1, DISTANCES // len(centres))
+    own = [(squares - 2 * x[i : i + step] @ centres.T).argmin(axis=1) for i in range(0, len(x), step)]
+    return np.concatenate(own) if own else np.empty(0, int)
 
 
 def _centres(x: np.ndarray, n: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
     """k-means; centres without vectors stay where they are."""
     centres = x[rng.choice(len(x), min(n, len(x)), replace=False)]
     for _ in range(rounds):
-        own = np.concatenate([_nearest(x[i : i + 8192], centres) for i in range(0, len(x), 8192)])
+        own = _nearest(x, centres)
         order = np.argsort(own, kind="stable")
         found, first = np.unique(own[order], return_index=True)
         centres[found] = np.add.reduceat(x[order], first) / np.diff(np.append(first, len(x)))[:, None]
@@ -86,7 +92,8 @@ class VectorIndex:
         squares = (self.centres**2).sum(axis=1)
         farther = squares - 2 * queries @ self.centres.T
         farther -= np.take_along_axis(farther, own[:, None], 1)
-        apart = squares[own][:, None] + squares - 2 * (self.centres @ self.centres.T)[own]
+        asked, at = np.unique(own, return_inverse=True)
+        apart = (squares[asked][:, None] + squares - 2 * self.centres[asked] @ self.centres.T)[at]
         return farther <= 2 * reach * np.sqrt(np.maximum(apart, 0)) + 1e-6
 
     def distances(self, queries: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
@@ -215,7 +222,8 @@ def _pairs_of_blocks(indexed: DataFrame, index: VectorIndex, width: int, n: int,
 def _links(unique: DataFrame, width: int, n: int, cosine: float, tables: StepTables) -> DataFrame:
     """Numbers of links and a spanning forest of ``n`` different vectors that take up ``width`` bytes each."""
     order = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
-    sample = unique.where(order < int(1_000_000 * min(1.0, SAMPLE / n)) + 1).select("vec").orderBy("vec").toArrow()
+    most = min(SAMPLE, SAMPLE_BYTES // width)
+    sample = unique.where(order < int(1_000_000 * min(1.0, most / n)) + 1).select("vec").orderBy("vec").toArrow()
     index = VectorIndex.fit(_unit(_stack(sample.column("vec"))), max(1, min(n // LIST_VECTORS, MOST_LISTS)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Operators that learn, mix, index or write, on small rows made up for the tests."""
 
 import json
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from biaslens.llm.restoring import CLASSES, Restorer
 from biaslens.llm.tables import StepTables, fresh_folder
 from biaslens.llm.token_files import END_ID, pack_block, token_ids, unpack_block
 from biaslens.llm.toxicity import toxicity_scorer
-from biaslens.llm.vectors import near_vectors
+from biaslens.llm.vectors import VectorIndex, near_vectors
 
 
 def test_components_of_a_chain_a_star_and_a_pair(spark):
@@ -99,6 +100,16 @@ def test_no_link_is_lost_in_a_group_of_near_vectors_over_many_lists(spark):
     assert got.component_id[:6_000].nunique() < 100
 
 
+def test_memory_to_fit_the_vector_index_does_not_grow_with_its_lists():
+    x = np.random.default_rng(3).standard_normal((9_000, 8))
+    tracemalloc.start()
+    try:
+        assert len(VectorIndex.fit(x, 2_000).centres) == 2_000
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_vectors_link_within_each_length(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.1]), (6, [2.0, 0.0]), (7, [1.0, 0.0]), (8, [3.0])]
     got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
