@@ -10,6 +10,8 @@ import pytest
 from folders import data_folder
 from oracle import assert_same
 
+from biaslens.operators import effects as fx
+from biaslens.operators.overlapping import fit_sets
 from biaslens.plans import drops, models, recommend, refresh, splits, validation
 from biaslens.plans.job import FINAL_LAMBDA, FINAL_MU, RatingsJob
 
@@ -192,3 +194,34 @@ def test_recommendation_quality_equals_a_plain_ranking(spark, name):
     got = {r.userId: tuple(r)[1:] for r in recommend.recommendation_quality(spark, folder).collect()}
     assert got.keys() == want.keys() and want
     assert all(np.allclose(got[u], want[u]) for u in want)
+
+
+def _joined_columns(df):
+    """The columns that rows bring into each join."""
+    found, plans = [], [df._jdf.queryExecution().optimizedPlan()]
+    while plans:
+        plan = plans.pop()
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName() == "Join":
+            found.append({children[0].output().apply(i).name() for i in range(children[0].output().size())})
+        plans += children
+    return found
+
+
+def _fitted_tables(spark, n_lams):
+    rows = [(u, m, 1.0 + (u * m) % 5, 10 + m, (u + m) % 3) for u in range(6) for m in range(5)]
+    rows = spark.createDataFrame(rows, "userId long, movieId long, rating double, Age int, part int")
+    tables = []
+
+    def store(df, name):
+        # As many rows as no session broadcasts.
+        tables.append(df)
+        return df, 10**9
+
+    fit_sets(rows, [[0, 1], [1, 2]], [fx.MOVIE, fx.USER, fx.AGE], [float(i) for i in range(n_lams)], store)
+    return tables
+
+
+def test_rows_are_joined_before_penalties_multiply_their_columns(spark):
+    first_two = _fitted_tables(spark, 30)[:3]
+    assert max(len(columns) for df in first_two for columns in _joined_columns(df)) <= 12
