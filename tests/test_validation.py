@@ -225,3 +225,8 @@ def _fitted_tables(spark, n_lams):
 def test_rows_are_joined_before_penalties_multiply_their_columns(spark):
     first_two = _fitted_tables(spark, 30)[:3]
     assert max(len(columns) for df in first_two for columns in _joined_columns(df)) <= 12
+
+
+def test_rows_are_joined_before_training_sets_multiply_them(spark):
+    last = _fitted_tables(spark, 1)[-1]
+    assert not any({"set", "rating"} <= columns or {"set", "r0"} <= columns for columns in _joined_columns(last))
