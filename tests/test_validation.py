@@ -230,3 +230,21 @@ def test_rows_are_joined_before_penalties_multiply_their_columns(spark):
 def test_rows_are_joined_before_training_sets_multiply_them(spark):
     last = _fitted_tables(spark, 1)[-1]
     assert not any({"set", "rating"} <= columns or {"set", "r0"} <= columns for columns in _joined_columns(last))
+
+
+def _fit_grid(spark, n_points, movie_rows):
+    """The tables that a fit stores, by name, when it is told that there are many users and ``movie_rows`` movies."""
+    rows = spark.createDataFrame([(u, m, 1.0 + (u * m) % 5, 10 + m) for u in range(6) for m in range(5)], "userId long, movieId long, rating double, Age int")
+    tables = {}
+
+    def store(df, name):
+        tables[name] = df
+        return df, {"effect_movie": movie_rows, "effect_age": 5}.get(name, 10**9)
+
+    fx.fit(rows, [fx.MOVIE, fx.USER, fx.AGE], [i / 10 for i in range(n_points)], [1.0] * n_points, store)
+    return tables
+
+
+def test_rows_are_shuffled_without_values_of_grid_points(spark):
+    cells = _fit_grid(spark, 30, 5)["cells_after_user"]
+    assert min(map(len, _joined_columns(cells))) <= 6
