@@ -11,6 +11,7 @@ from folders import data_folder
 from oracle import assert_same
 
 from biaslens.operators import effects as fx
+from biaslens.operators.joins import broadcast_budget
 from biaslens.operators.overlapping import fit_sets
 from biaslens.plans import drops, models, recommend, refresh, splits, validation
 from biaslens.plans.job import FINAL_LAMBDA, FINAL_MU, RatingsJob
@@ -248,3 +249,8 @@ def _fit_grid(spark, n_points, movie_rows):
 def test_rows_are_shuffled_without_values_of_grid_points(spark):
     cells = _fit_grid(spark, 30, 5)["cells_after_user"]
     assert min(map(len, _joined_columns(cells))) <= 6
+
+
+def test_movie_effects_somewhat_above_the_broadcast_limit_shuffle_no_rows(spark):
+    budget = broadcast_budget(spark.range(1))
+    assert budget > 0 and "cells_after_movie" not in _fit_grid(spark, 1, budget // 16)
