@@ -221,34 +221,35 @@ def drawn_flag(plan: DrawPlan, seed: str, value_col: str = "rating", key_cols=KE
     return expr
 
 
-def _warm_keys(d: DataFrame, store=None) -> tuple[DataFrame, DataFrame, int | None]:
-    """Movies and users that have an undrawn row, from one scan and one grouping-sets aggregate.
+def _cold_keys(d: DataFrame, store=None) -> tuple[DataFrame, DataFrame, int | None]:
+    """Movies and users whose rows are all drawn, from one scan and one grouping-sets aggregate.
 
+    They are few compared with those that keep a row, so looking them up rarely shuffles the rows.
     With ``store(df, name) -> (df, rows)`` the key table is written once, so
     both lookups read it instead of recomputing it, and its exact row count
     (an upper bound for either side) decides whether a lookup is broadcast.
     """
     keys = (
-        d.where(~F.col("_drawn"))
-        .groupingSets([["movieId"], ["userId"]], "movieId", "userId")
-        .agg(F.grouping_id().alias("_g"))
+        d.groupingSets([["movieId"], ["userId"]], "movieId", "userId")
+        .agg(F.grouping_id().alias("_g"), F.min("_drawn").alias("_cold"))
+        .where(F.col("_cold"))
     )
     rows = None
     if store is not None:
-        keys, rows = store(keys, "warm_keys")
+        keys, rows = store(keys, "cold_keys")
     # grouping_id is 1 for the movieId set (userId aggregated away) and 2 for the userId set.
-    movies = keys.where(F.col("_g") == 1).select("movieId", F.lit(True).alias("_m_ok"))
-    users = keys.where(F.col("_g") == 2).select("userId", F.lit(True).alias("_u_ok"))
+    movies = keys.where(F.col("_g") == 1).select("movieId", F.lit(True).alias("_m_cold"))
+    users = keys.where(F.col("_g") == 2).select("userId", F.lit(True).alias("_u_cold"))
     return movies, users, rows
 
 
 def _label(df: DataFrame, drawn: Column, kept_label: str, held_label: str, cold_label: str,
            with_returned: bool, store=None) -> DataFrame:
     d = df.withColumn("_drawn", drawn)
-    movies, users, rows = _warm_keys(d, store)
+    movies, users, rows = _cold_keys(d, store)
     drawn_rows = lookup(lookup(d.where(F.col("_drawn")), movies, ["movieId"], "left", rows=rows),
                         users, ["userId"], "left", rows=rows)
-    ok = F.coalesce(F.col("_m_ok") & F.col("_u_ok"), F.lit(False))
+    ok = F.col("_m_cold").isNull() & F.col("_u_cold").isNull() & F.col("movieId").isNotNull() & F.col("userId").isNotNull()
     held_cols = [F.when(ok, F.lit(held_label)).otherwise(F.lit(cold_label)).alias("set")]
     kept_cols = [F.lit(kept_label).alias("set")]
     if with_returned:
@@ -264,7 +265,7 @@ def label_return_cold(df: DataFrame, drawn: Column, store=None) -> DataFrame:
 
     Drawn rows go to ``validation`` only if their movie and their user each occur
     among undrawn rows; other drawn rows return to ``development`` (``returned``).
-    ``store`` optionally writes the small table of warm movies and users.
+    ``store`` optionally writes the small table of cold movies and users.
     """
     return _label(df, drawn, "development", "validation", "development", with_returned=True, store=store)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from biaslens.operators import catalog as cat
 from biaslens.operators import effects as fx
 from biaslens.operators import split as sp
-from biaslens.operators.joins import lookup
+from biaslens.operators.joins import lookup_all
 from biaslens.sources import tables
 from biaslens.workspace import Workspace, input_version
 
@@ -87,13 +87,8 @@ class RatingsJob:
         def build():
             valid = cat.valid_ratings(self.ratings_in)
             lst = self.listings
-            joined = lookup(
-                valid,
-                lst.df.select("movieId", "title", "genres", "Age"),
-                ["movieId"],
-                "left",
-                rows=lst.rows,
-            )
+            listed = lst.df.select("movieId", "title", "genres", "Age")
+            joined = lookup_all(valid, [(listed, "movieId", False, lst.rows)])
             hashes = [sp.hash_prefix(OUTER_SEED).alias(OUTER_HASH), sp.hash_prefix(INNER_SEED).alias(INNER_HASH)]
             return sp.with_row_id(joined.select(*RATED_COLUMNS, "Age", *hashes))
 

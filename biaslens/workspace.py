@@ -109,7 +109,8 @@ class Workspace:
     def write(self, df: DataFrame, name: str, key: tuple = (), partition_by: list[str] | None = None) -> Written:
         """Write ``df`` as the table ``name`` (for the given parameters) and read it back."""
         path = self.path(name, key)
-        writer = df.write.mode("overwrite")
+        # Zstandard keeps the tables, which are several times the input, smaller than the default codec.
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

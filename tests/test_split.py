@@ -60,3 +60,17 @@ def test_bucket_digits_grow_with_the_square_root_of_rows():
     assert sp.bucket_digits(1_600_000) == 3
     assert sp.bucket_digits(10**12) == 5
     assert sp.bucket_digits(10**20) == 7
+
+
+def test_only_movies_and_users_without_undrawn_rows_are_looked_up(spark):
+    rows = [(1, 1, False), (1, 2, True), (2, 1, True), (3, 1, False), (3, 1, True)]
+    df = spark.createDataFrame(rows, "userId long, movieId long, d boolean")
+    written = []
+
+    def store(keys, name):
+        written.extend((r["movieId"], r["userId"]) for r in keys.collect())
+        return keys, len(written)
+
+    got = {(r["userId"], r["movieId"], r["d"]): r["set"] for r in sp.label_drop_cold(df, df["d"], store).collect()}
+    assert sorted(written, key=str) == [(2, None), (None, 2)]
+    assert got == {(1, 1, False): "train", (1, 2, True): "dropped", (2, 1, True): "dropped", (3, 1, False): "train", (3, 1, True): "test"}
