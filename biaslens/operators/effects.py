@@ -11,9 +11,12 @@ over the ``n`` training rows whose key is ``v``.  The order matters, so this is
 not a joint ridge regression and MLlib's estimators cannot stand in for it.
 
 **Grids as columns.**  Tuning sweeps refit the model for many ``(mu, lam)``
-pairs.  Instead of one job per pair, every table carries one value column per
+pairs.  Instead of one job per pair, every table has one value column per
 grid point (``v0 .. v{G-1}``): each training row is read once per effect and
-feeds ``G`` sums in the same hash aggregate.  The plan does not grow with ``G``.
+feeds the sums of all grid points in the same hash aggregate.  The plan does not
+grow with ``G``.  Written and looked up are only ``n`` and the sums, of which
+there are as many as grid points that differ before the effect: a single one for
+the first effect.  Values are computed from them where they are needed.
 
 **Few passes over the ratings.**  Each effect is one grouped aggregate over the
 training rows joined to the earlier effects.  Effect tables are written, so
@@ -30,7 +33,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biaslens.operators.joins import BROADCAST_TIMES, fits_broadcast, lookup_all
@@ -60,9 +63,32 @@ GENRE_UNUSED = Effect("genre", "genres", null_safe=True, added=False)
 
 @dataclass
 class EffectTable:
+    """A fitted effect: ``n`` and the sums ``_S0, _S1, ..`` per key, and how grid points turn them into values.
+
+    ``numerators`` has, per grid point, the number of its sum and an intercept still to be taken off each row.
+    """
+
     effect: Effect
-    df: DataFrame
+    sums: DataFrame
     rows: int | None
+    numerators: list[tuple[int, float | None]]
+    penalties: list[float]
+
+    def value(self, g: int, prefix: str = "") -> Column:
+        """The effect at grid point ``g``, from columns of ``sums`` that got ``prefix``."""
+        n, (d, mu) = F.col(f"{prefix}n"), self.numerators[g]
+        left = F.col(f"{prefix}_S{d}") if mu is None else F.col(f"{prefix}_S{d}") - n * F.lit(mu)
+        return (left if self.effect.form == SUM else left / n) / (n + F.lit(self.penalties[g]))
+
+    @property
+    def df(self) -> DataFrame:
+        """The key, ``n`` and one value per grid point (``v0 .. v{G-1}``)."""
+        return self.sums.select(self.effect.key, "n", *[self.value(g).alias(f"v{g}") for g in range(len(self.penalties))])
+
+    def lookup(self, prefix: str) -> tuple[DataFrame, str, bool, int | None]:
+        """The sums as a table for ``lookup_all``, with ``prefix`` before the names of ``n`` and the sums."""
+        named = [F.col(c).alias(f"{prefix}{c}") for c in self.sums.columns if c != self.effect.key]
+        return self.sums.select(self.effect.key, *named), self.effect.key, self.effect.null_safe, self.rows
 
 
 @dataclass
@@ -125,15 +151,16 @@ def fit(
 
     model = Model(list(map(float, mus)), [tuple(map(float, x)) if isinstance(x, (tuple, list)) else float(x) for x in lams])
     for j, eff in enumerate(effects):
-        agg = residuals([eff.key]).groupBy(eff.key).agg(
-            F.sum("_w").alias("n"), *[F.sum(f"_s{d}").alias(f"_S{d}") for d in range(len(points))]
-        )
-        vals = []
-        for g in range(G):
-            num = F.col(f"_S{column[g]}") if eff.form == SUM else F.col(f"_S{column[g]}") / F.col("n")
-            vals.append((num / (F.col("n") + F.lit(penalty(lams[g], j)))).alias(f"v{g}"))
-        table, rows = store(agg.select(eff.key, "n", *vals), f"effect_{eff.name}")
-        model.tables.append(EffectTable(eff, table, rows))
+        if j == 0:
+            # Intercepts are taken off the sum, so that one sum serves all of them.
+            rows, sums = base, [F.sum("rating").alias("_S0")]
+            numerators = [(0, float(mu)) for mu in mus]
+        else:
+            rows, sums = residuals([eff.key]), [F.sum(f"_s{d}").alias(f"_S{d}") for d in range(len(points))]
+            numerators = [(d, None) for d in column]
+        agg = rows.groupBy(eff.key).agg(F.sum("_w").alias("n"), *sums)
+        table = EffectTable(eff, *store(agg, f"effect_{eff.name}"), numerators, [penalty(lam, j) for lam in lams])
+        model.tables.append(table)
         remaining = list(dict.fromkeys(e.key for e in effects[j + 1 :]))
         if not remaining:
             break
@@ -141,10 +168,9 @@ def fit(
         shared = list(dict.fromkeys(states))
         column = [shared.index(state) for state in states]
         points = [column.index(d) for d in range(len(shared))]
-        lk = table.select(eff.key, *[F.col(f"v{g}").alias(f"_e{j}_{d}") for d, g in enumerate(points)])
-        pending.append((lk, eff.key, eff.null_safe, rows))
-        left = [left[g] - F.col("_w") * F.col(f"_e{j}_{column[g]}") for g in range(G)]
-        if not fits_broadcast(lk, rows, BROADCAST_TIMES):
+        pending.append(table.lookup(f"_e{j}"))
+        left = [left[g] - F.col("_w") * table.value(g, f"_e{j}") for g in range(G)]
+        if not fits_broadcast(pending[-1][0], table.rows, BROADCAST_TIMES):
             # This join shuffles the rows: compact them to the keys of the remaining
             # effects so later effects never repeat it.
             cells = residuals(remaining).groupBy(*remaining).agg(
@@ -164,12 +190,8 @@ def with_predictions(model: Model, rows: DataFrame) -> DataFrame:
     for j, t in enumerate(model.tables):
         if not t.effect.added:
             continue
-        # Grid points that agree up to this effect share a column.
-        states = [(model.mus[g], *[penalty(model.lams[g], i) for i in range(j + 1)]) for g in range(model.grid_size)]
-        first = [states.index(state) for state in states]
-        lk = t.df.select(t.effect.key, *[F.col(f"v{g}").alias(f"_p{j}_{g}") for g in dict.fromkeys(first)])
-        tables.append((lk, t.effect.key, t.effect.null_safe, t.rows))
-        preds = [pred + F.col(f"_p{j}_{first[g]}") for g, pred in enumerate(preds)]
+        tables.append(t.lookup(f"_p{j}"))
+        preds = [pred + t.value(g, f"_p{j}") for g, pred in enumerate(preds)]
     out = lookup_all(rows, tables)
     keep = [c for c in rows.columns]
     return out.select(*keep, *[pred.alias(f"pred{g}") for g, pred in enumerate(preds)])

@@ -37,3 +37,22 @@ def test_effects_and_scores(spark, effects, lam, values, rmse):
         got = {r[0]: r.v0 for r in table.df.select(table.effect.key, "v0").collect()}
         assert got == pytest.approx({k: float(v) for k, v in want.items()}, abs=1e-12)
     assert fx.score(model, _table(spark, TEST)).first().rmse0 == pytest.approx(rmse, abs=1e-9)
+
+
+def test_a_sweep_writes_no_column_per_grid_point(spark):
+    steps = [float(i) for i in range(4)]
+    pairs = [(a, b) for a in steps for b in steps]
+    written = {}
+
+    def store(df, name):
+        written[name] = len(df.columns)
+        return df, df.count()
+
+    model = fx.fit(_table(spark, TRAIN), [fx.MOVIE, fx.USER], [3.5] * len(pairs), pairs, store)
+    # The key, the count, and one sum; for users one sum per movie penalty.
+    assert written["effect_movie"] == 3 and written["effect_user"] == 2 + len(steps)
+    for g in (0, 6, 15):
+        alone = fx.fit(_table(spark, TRAIN), [fx.MOVIE, fx.USER], [3.5], [pairs[g]])
+        for many, one in zip(model.tables, alone.tables, strict=True):
+            found = {r[0]: r[f"v{g}"] for r in many.df.collect()}
+            assert found == pytest.approx({r[0]: r["v0"] for r in one.df.collect()})
