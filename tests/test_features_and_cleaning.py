@@ -30,6 +30,18 @@ def test_features_match_sql(spark, name):
     assert_same(features.point_in_time_features(spark, folder), features.POINT_IN_TIME_FEATURES_SQL, folder)
 
 
+def test_history_shuffles_the_rows_once_by_user_and_once_by_movie(spark):
+    schema = "userId long, movieId long, timestamp long, rating double, genres string, rid long"
+    rows = spark.createDataFrame([(1, 1, 5, 4.0, "A|B", 0), (1, 1, 5, 4.0, "A|B", 1), (1, 2, 9, 2.0, None, 2), (2, 1, 9, 1.0, "A", 3)], schema)
+    found = features._history_features(rows)
+    # Besides the rows, only the totals of each movie and span are shuffled: summed, added up and joined.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 5
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 1, 5, 4.0, 0, None, 0, None, None, None), (1, 1, 5, 4.0, 0, None, 0, None, None, None),
+        (1, 2, 9, 2.0, 2, 4.0, 0, None, 4, None), (2, 1, 9, 1.0, 0, None, 2, 4.0, None, None),
+    ]
+
+
 def test_earlier_ratings_span_days(spark):
     day = 86400
     rows = [(1, 4.0, 5), (1, 2.0, 5), (1, 3.0, 6), (1, 5.0, day), (1, 1.0, 3 * day + 1), (2, 1.0, 6)]
