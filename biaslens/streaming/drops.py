@@ -81,15 +81,19 @@ MOVIE_DROP_SCHEMA = T.StructType(
 SECONDS_PER_DAY = 86400
 
 
-def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None, fmt: str = "parquet",
+                bytes_per_batch: int | None = None) -> DataFrame:
     """Dropped line files under ``folder`` (subfolders included) as a stream.
 
-    ``files_per_batch`` bounds how many new files one micro-batch takes, so a
-    backlog is worked off in batches of a known size.
+    ``files_per_batch`` or ``bytes_per_batch`` bounds how many new files one micro-batch takes, so a
+    backlog is worked off in batches of a known size.  Each batch has a fixed cost, so many
+    small files are better bounded by their bytes.
     """
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", int(bytes_per_batch))
     return reader.format(fmt).load(folder)
 
 

@@ -105,3 +105,12 @@ def test_streamed_upserts_keep_the_latest_line(spark, folder):
         (3, "Added (2001)", "", "drop"),
     ]
     assert [r["line_id"] for r in sd.quarantined_movies(spark, table).collect()] == [11]
+
+
+def test_many_small_files_are_taken_in_one_batch(spark, tmp_path):
+    lines = [(i, "a.dat", i, f"{i}::1::4::86400") for i in range(1, 7)]
+    spark.createDataFrame(lines, sd.LINE_SCHEMA).repartition(6).write.parquet(f"{tmp_path}/in")
+    stream = sd.line_stream(spark, f"{tmp_path}/in", bytes_per_batch=1 << 20)
+    sd.movie_stats(stream, f"{tmp_path}/stats", f"{tmp_path}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/stats/commits").count() == 1
+    assert [tuple(r) for r in sd.current_movie_stats(spark, f"{tmp_path}/stats").collect()] == [(1, 6, 4.0)]
