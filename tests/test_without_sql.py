@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from folders import data_folder
 
@@ -106,3 +107,11 @@ def test_approx_distinct_counts_within_five_percent(spark, folder_name):
     row = explore.approx_distinct_counts(spark, folder).first()
     assert abs(row["n_users"] - dev["userId"].nunique()) <= 0.05 * dev["userId"].nunique()
     assert abs(row["n_movies"] - dev["movieId"].nunique()) <= 0.05 * dev["movieId"].nunique()
+
+
+def test_leaderboard_can_be_written(spark, sf_small, tmp_path):
+    models.leaderboard(spark, sf_small).write.parquet(f"{tmp_path}/board")
+    board = pq.read_table(f"{tmp_path}/board").to_pydict()
+    assert list(board) == ["position", "method", "rmse", "RMSE"]
+    assert board["position"] == list(range(1, 9)) and all(len(text) == 7 for text in board["RMSE"])
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
