@@ -149,3 +149,14 @@ def test_recommendations_skip_rated_movies(spark):
     near = spark.createDataFrame([(3, 1, 0.5), (2, 1, 0.9), (4, 1, 0.5), (5, 2, 0.9), (9, 1, 0.9)], "movieId long, similar_id long, similarity double")
     movies = spark.range(1, 6).select(F.col("id").alias("movieId"), F.lit(None).cast("string").alias("title"))
     assert [tuple(r) for r in similar.liked_neighbours(cells, near, movies, 10).orderBy("rank").collect()] == [(1, 1, 3, None, 0.5), (1, 2, 4, None, 0.5)]
+
+
+def test_neighbours_are_reached_without_another_shuffle(spark):
+    cells = spark.range(100).selectExpr("id % 10 userId", "id div 10 movieId", "id / 10 - 5 x")
+    near = spark.range(10).selectExpr("id movieId", "(id + 1) % 10 similar_id", "0.5D similarity")
+    movies = spark.range(10).selectExpr("id movieId", "'made up' title")
+    plan = similar.liked_neighbours(cells, near, movies, 3, 10)._jdf.queryExecution().executedPlan().toString()
+    # Ratings are shuffled by user alone; rows per user and candidate never are.
+    assert "hashpartitioning(userId" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(userId" in line and ", movieId" in line.split("hashpartitioning")[1]]
+    assert plan.count("hashpartitioning(userId") == 1
