@@ -17,13 +17,19 @@ from biaslens.sources import tables
 from biaslens.workspace import Workspace, input_version
 
 
+# Ratings that one task compares, on average.
+TASK_RATINGS = 1_000_000
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest rating of each movie, and the one before it.
 
     The latest is that with the greatest time, the higher rating on ties; exact repeats count
     once.  The rows are shuffled once, by user and movie, so a movie that many rate is spread.
+    The number of tasks grows with the ratings, so that the memory of one does not.
     """
-    distinct = ratings.select("userId", "movieId", "rating", "timestamp").repartition("userId", "movieId").distinct()
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // TASK_RATINGS))
+    distinct = ratings.select("userId", "movieId", "rating", "timestamp").repartition(tasks, "userId", "movieId").distinct()
     newest = Window.partitionBy("userId", "movieId").orderBy(F.desc("timestamp"), F.desc("rating"))
     ranked = distinct.withColumn("place", F.row_number().over(newest))
     first, second = F.col("place") == 1, F.col("place") == 2

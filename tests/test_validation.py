@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from folders import data_folder
 from oracle import assert_same
+from pyspark.sql import functions as F
 
 from biaslens.operators import effects as fx
 from biaslens.operators.joins import broadcast_budget
@@ -144,6 +145,13 @@ def test_latest_ratings_ignore_order_and_repeats(spark):
         assert {tuple(r) for r in refresh.current_ratings(spark.createDataFrame(order, schema)).collect()} == want
 
 
+def test_latest_ratings_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(refresh, "TASK_RATINGS", 50)
+    rows = spark.range(2000).selectExpr("id div 10 userId", "id % 10 movieId", "3.0D rating", "id timestamp")
+    per_task = refresh.current_ratings(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 30 and sum(r["count"] for r in per_task) == 2000
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_new_keys_are_folded_in(spark, name):
     folder = data_folder(name)
