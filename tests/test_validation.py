@@ -12,6 +12,7 @@ from oracle import assert_same
 from pyspark.sql import functions as F
 
 from biaslens.operators import effects as fx
+from biaslens.operators.growing import growing_scores
 from biaslens.operators.joins import broadcast_budget
 from biaslens.operators.overlapping import fit_sets
 from biaslens.plans import drops, models, recommend, refresh, splits, validation
@@ -145,6 +146,25 @@ def test_latest_ratings_ignore_order_and_repeats(spark):
         assert {tuple(r) for r in refresh.current_ratings(spark.createDataFrame(order, schema)).collect()} == want
 
 
+def test_growing_fits_do_not_shuffle_rows_for_small_tables(spark):
+    rows = spark.range(1000).selectExpr("id div 10 userId", "id % 10 movieId", "id % 5 + 1.0D rating", "cast(id % 4 as int) slice")
+    plans, limit = [], "spark.sql.autoBroadcastJoinThreshold"
+
+    def store(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df, df.count()
+
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1000")
+    try:
+        scores = growing_scores(rows, rows, 4, [fx.USER, fx.MOVIE], 1.0, store)
+        plans.append(scores._jdf.queryExecution().executedPlan().toString())
+        assert [r.n_train for r in scores.orderBy("step").collect()] == [250, 500, 750, 1000]
+    finally:
+        spark.conf.set(limit, before)
+    assert len(plans) == 3 and not any("SortMergeJoin" in plan for plan in plans)
+
+
 def test_latest_ratings_take_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(refresh, "TASK_RATINGS", 50)
     rows = spark.range(2000).selectExpr("id div 10 userId", "id % 10 movieId", "3.0D rating", "id timestamp")
